@@ -209,3 +209,13 @@ SAMPLE_PAIR_RULES_RUN_SQL = PAIR_RULES_JOB_SQL.replace(
     "SELECT DISTINCT patient AS basket_id, code AS item FROM conditions",
     "SELECT DISTINCT patient AS basket_id, code AS item FROM (" + SAMPLE_CONDITION_ROWS_SQL + ")",
 )
+
+# Every code pair held together by some patient, with its patient count (no threshold).
+ALL_CODE_PAIR_COUNTS_SQL = """
+WITH items AS (
+  SELECT DISTINCT patient AS basket_id, code AS item FROM conditions
+  WHERE patient IS NOT NULL AND code IS NOT NULL)
+SELECT a.item AS item_1, b.item AS item_2, count(*)::BIGINT AS support
+FROM items a JOIN items b ON a.basket_id = b.basket_id AND a.item < b.item
+GROUP BY a.item, b.item
+"""

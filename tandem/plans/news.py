@@ -182,6 +182,17 @@ def similar_posts(
     return sim.similar_to_probes(corpus, verified, _probes(spark, data_dir, probes))
 
 
+def article_lookup_job(
+    spark: SparkSession, data_dir: str, probes: DataFrame | list[int] | None = None, threshold: float = THRESHOLD
+) -> DataFrame:
+    """Lookup job: for each probe post, the LSH-proposed posts whose exact Jaccard exceeds ``threshold``.
+
+    Probes default to the 20 smallest post ids; absent probes, or probes
+    without candidates, give no rows.
+    """
+    return similar_posts(spark, data_dir, probes, threshold)
+
+
 def top_similar_posts(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """For each post, its ``k`` most similar LSH candidates by exact Jaccard, then id."""
     corpus = post_corpus(spark, data_dir)

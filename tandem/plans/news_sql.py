@@ -173,3 +173,12 @@ SELECT o.outlet, coalesce(per.posts, 0)::BIGINT AS posts, coalesce(per.copies, 0
        CASE WHEN coalesce(per.posts, 0) = 0 THEN NULL ELSE per.copies / per.posts END AS share
 FROM news_outlets o LEFT JOIN per USING (outlet)"""
 )
+
+# Each post's first-collected row.
+FIRST_COLLECTED_POSTS_SQL = (
+    "SELECT tweet_id, created_at, collected_at, outlet, lang, text, url, retweet_count, is_retweet FROM news_posts "
+    "QUALIFY row_number() OVER (PARTITION BY tweet_id ORDER BY collected_at) = 1"
+)
+
+# LSH candidate pairs whose exact Jaccard is above the threshold.
+VERIFIED_CANDIDATE_POSTS_SQL = APPROX_SIMILAR_POSTS_SQL
