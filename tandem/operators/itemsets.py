@@ -250,7 +250,7 @@ def maximal_itemsets(frequent: DataFrame) -> DataFrame:
     exactly when it is a subset of a frequent set one item larger.
     """
     covered = frequent.where(F.col("size") > 1).select(F.explode(_drop_each(F.col("items"))).alias("items"))
-    return frequent.join(covered, "items", "left_anti")
+    return frequent.join(covered, "items", "left_anti").select("items", "size", "support")
 
 
 def closed_itemsets(frequent: DataFrame) -> DataFrame:
@@ -262,4 +262,4 @@ def closed_itemsets(frequent: DataFrame) -> DataFrame:
     covered = frequent.where(F.col("size") > 1).select(
         F.explode(_drop_each(F.col("items"))).alias("items"), F.col("support")
     )
-    return frequent.join(covered, ["items", "support"], "left_anti")
+    return frequent.join(covered, ["items", "support"], "left_anti").select("items", "size", "support")

@@ -28,10 +28,9 @@ def spark():
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
+    # The shared checkpoint folder comes from the session; a scratch one only when it is unset.
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
-        folder = tempfile.mkdtemp(prefix="tandem-ckpt-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tandem-ckpt-"))
     yield session
     session.stop()
 
