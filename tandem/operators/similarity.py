@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -84,15 +85,21 @@ def build_corpus(shingled: DataFrame) -> Corpus:
     nonempty = shingled.where(F.col("n_shingles") > 0).withColumn(
         "_key", F.sha2(F.array_join("shingles", "\u0000"), 256)
     )
-    sets = nonempty.groupBy("_key").agg(
-        F.min("doc_id").alias("set_id"),
-        F.count(F.lit(1)).alias("set_size"),
-        F.any_value("n_shingles").alias("n_shingles"),
-        F.any_value("shingles").alias("shingles"),
-    )
-    sets = cut_lineage(sets)
-    members = nonempty.select("doc_id", "_key").join(sets.select("_key", "set_id"), "_key").select("doc_id", "set_id")
-    return Corpus(members=cut_lineage(members), sets=sets.drop("_key"))
+    # Shingling is the costly step; keep its result while both tables are built from it.
+    nonempty = nonempty.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sets = nonempty.groupBy("_key").agg(
+            F.min("doc_id").alias("set_id"),
+            F.count(F.lit(1)).alias("set_size"),
+            F.any_value("n_shingles").alias("n_shingles"),
+            F.any_value("shingles").alias("shingles"),
+        )
+        sets = cut_lineage(sets)
+        members = nonempty.select("doc_id", "_key").join(sets.select("_key", "set_id"), "_key").select("doc_id", "set_id")
+        members = cut_lineage(members)
+    finally:
+        nonempty.unpersist()
+    return Corpus(members=members, sets=sets.drop("_key"))
 
 
 # ---------------------------------------------------------------------------

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -43,8 +44,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     Used between the rounds of iterative jobs (level-wise mining, connected
     components) so plans stay small and a lost executor never forces a replay
     of earlier rounds.
+
+    A reliable checkpoint runs one job to count the rows and a second to write
+    them; ``df`` is persisted for the duration so the second job reads the
+    cached blocks instead of computing ``df`` again.
     """
     spark = df.sparkSession
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_root(spark))
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
