@@ -41,8 +41,16 @@ def _posts(spark: SparkSession, source_dir: str, max_files_per_trigger: int | No
 def _first_arrival(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     if state.exists:
         return
-    rows = pd.concat(list(batches), ignore_index=True)
-    first = rows.sort_values("collected_at", kind="stable").head(1)
+    # Keep only the earliest row seen so far: one Arrow batch at a time, never the whole group.
+    first = None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        best = pdf.loc[[pdf["collected_at"].idxmin()]]
+        if first is None or best["collected_at"].iloc[0] < first["collected_at"].iloc[0]:
+            first = best
+    if first is None:
+        return
     state.update((True,))
     yield first
 
