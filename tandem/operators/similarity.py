@@ -9,8 +9,8 @@ produced only at the end, where their number is the size of the answer.
 
 Signature positions use the hash family of :mod:`tandem.functions.hashing`.
 The per-shingle 32-bit hash runs JVM-side; the 143-way minimum runs in a
-vectorised pandas UDF (Arrow batches, NumPy), which is several times faster
-than 143 separate ``min`` aggregates.
+vectorised Arrow UDF (NumPy over whole Arrow batches), which is several times
+faster than 143 separate ``min`` aggregates.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -109,23 +110,26 @@ def build_corpus(shingled: DataFrame) -> Corpus:
 
 def _minhash_udf(num_hashes: int, seed: int):
     a, b = hash_family(num_hashes, seed)
-    a_col = np.asarray(a, dtype=np.int64)[:, None]
-    b_col = np.asarray(b, dtype=np.int64)[:, None]
+    a_vec = np.asarray(a, dtype=np.int64)
+    b_vec = np.asarray(b, dtype=np.int64)
     prime = np.int64(PRIME)
-    block = 4096
-
-    @F.pandas_udf(T.ArrayType(T.LongType()))
-    def signature(hashes: pd.Series) -> pd.Series:
-        out = []
-        for values in hashes:
-            x = np.asarray(values, dtype=np.int64)
-            best = np.full(num_hashes, np.iinfo(np.int64).max, dtype=np.int64)
-            for start in range(0, x.size, block):
-                # a < 2^31 and x < 2^32, so a * x + b stays below 2^63.
-                chunk = (a_col * x[None, start : start + block] + b_col) % prime
-                np.minimum(best, chunk.min(axis=1), out=best)
-            out.append(best)
-        return pd.Series(out)
+
+    @F.arrow_udf(T.ArrayType(T.LongType()))
+    def signature(hashes: pa.Array) -> pa.Array:
+        # One Arrow batch at a time: every hash function is applied to the whole
+        # batch's flattened values, and each row's minimum is a segment reduction.
+        lengths = pc.fill_null(pc.list_value_length(hashes), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        values = pc.list_flatten(hashes).to_numpy(zero_copy_only=False).astype(np.int64)
+        rows = lengths.size
+        filled = lengths > 0
+        starts = (np.cumsum(lengths) - lengths)[filled]
+        out = np.empty((int(filled.sum()), num_hashes), dtype=np.int64)
+        for i in range(num_hashes):
+            # a < 2^31 and x < 2^32, so a * x + b stays below 2^63.
+            out[:, i] = np.minimum.reduceat((a_vec[i] * values + b_vec[i]) % prime, starts) if values.size else 0
+        sizes = np.where(filled, num_hashes, 0)
+        offsets = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(out.ravel(), type=pa.int64()))
 
     return signature
 

@@ -63,10 +63,12 @@ def exact_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of posts with identical text: ``(first_id, n_posts, ids)``.
 
     Texts must match code point for code point; null texts are left out.
+    Posts are grouped by the SHA-256 of their UTF-8 text, so the shuffle moves
+    32-byte keys instead of whole texts.
     """
     posts = latest_posts(spark, data_dir).where(F.col("text").isNotNull())
     return (
-        posts.groupBy("text")
+        posts.groupBy(F.sha2(F.col("text"), 256).alias("_text_key"))
         .agg(
             F.min("tweet_id").alias("first_id"),
             F.count(F.lit(1)).alias("n_posts"),

@@ -46,7 +46,7 @@ def _first_arrival(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
     for pdf in batches:
         if pdf.empty:
             continue
-        best = pdf.loc[[pdf["collected_at"].idxmin()]]
+        best = pdf.iloc[[int(pdf["collected_at"].to_numpy().argmin())]]
         if first is None or best["collected_at"].iloc[0] < first["collected_at"].iloc[0]:
             first = best
     if first is None:

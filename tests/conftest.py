@@ -1,12 +1,9 @@
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["conditions", "patients", "encounters", "condition_codes", "news_posts", "news_outlets"]
-
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -48,38 +45,3 @@ def sf0001():
 @pytest.fixture(scope="session")
 def odd_dir():
     return os.path.join(data_root(), "odd")
-
-
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(data_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def norm(v, digits=12):
-    if isinstance(v, float):
-        return round(v, digits)
-    if isinstance(v, (list, tuple)):
-        return tuple(norm(x, digits) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(norm(x, digits) for x in v)
-    return v
-
-
-def rows_of(df) -> list:
-    return sorted((tuple(norm(v) for v in r) for r in df.collect()), key=repr)
-
-
-def duck_rows(con, sql: str) -> list:
-    return sorted((tuple(norm(v) for v in r) for r in con.execute(sql).fetchall()), key=repr)
-
-
-def assert_same(df, con, sql):
-    got = rows_of(df)
-    want = duck_rows(con, sql)
-    assert len(got) == len(want), (len(got), len(want))
-    assert got == want

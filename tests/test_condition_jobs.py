@@ -5,7 +5,7 @@ import pytest
 from tandem.plans import condition_sql as S
 from tandem.plans import conditions as C
 
-from conftest import assert_same, duck
+from duck_helpers import assert_same, duck
 
 P = {"min_count": 40, "min_std_lift": 0.2, "n": 10, "fraction": 0.3, "seed": 7}
 

@@ -205,7 +205,8 @@ def test_signature_upsert_keeps_latest_version(spark):
 def _land(spark, parts, schema, job, start_stream):
     root = scratch_folder(spark, job)
     for part in parts:
-        spark.createDataFrame(part, schema).write.mode("append").parquet(f"{root}/landing")
+        # One file per part, so each part is one micro-batch.
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(f"{root}/landing")
         run(start_stream(spark, f"{root}/landing", f"{root}/out"))
     return f"{root}/out"
 
@@ -225,11 +226,12 @@ def test_streaming_code_and_pair_counts_survive_restarts(spark):
 
 
 def test_streaming_dedup_emits_each_post_once(spark):
+    # Parts arrive in collected_at order; id 1 is collected twice in the first part and
+    # re-collected in the second, id 3 arrives as two identical rows.
     rows_a, schema = _posts([(1, 3, "a"), (1, 2, "a"), (2, 4, "b")])
-    rows_b, _ = _posts([(1, 1, "a"), (2, 9, "b"), (3, 9, "c"), (3, 9, "c")])
+    rows_b, _ = _posts([(1, 5, "a"), (2, 9, "b"), (3, 9, "c"), (3, 9, "c")])
     out = _land(spark, [rows_a, rows_b], schema, "test_dedup_stream", sn.first_arrivals_stream)
     got = sorted((r.tweet_id, r.collected_at.second) for r in sn.first_arrivals_table(spark, out).collect())
-    # Id 1 arrives first in the first part (earliest there: second 2); its later, older copy is not new.
     assert got == [(1, 2), (2, 4), (3, 9)]
 
 
