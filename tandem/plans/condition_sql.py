@@ -179,6 +179,15 @@ ENCOUNTER_CODE_PAIR_RULES_SQL = CODE_PAIR_RULES_SQL.replace(
     "SELECT DISTINCT patient AS basket_id", "SELECT DISTINCT encounter AS basket_id"
 ).replace("WHERE patient IS NOT NULL AND code", "WHERE encounter IS NOT NULL AND code")
 
+# A basket is one patient's catalogue categories; codes missing from the catalogue are left out.
+CATEGORY_PAIR_RULES_SQL = CODE_PAIR_RULES_SQL.replace(
+    """  SELECT DISTINCT patient AS basket_id, code AS item FROM conditions
+  WHERE patient IS NOT NULL AND code IS NOT NULL),""",
+    """  SELECT DISTINCT c.patient AS basket_id, k.category AS item
+  FROM conditions c JOIN condition_codes k ON c.code = k.code
+  WHERE c.patient IS NOT NULL AND c.code IS NOT NULL),""",
+)
+
 CODE_PAIR_RULES_BY_GENDER_SQL = f"""
 WITH items AS (
   SELECT DISTINCT c.patient AS basket_id, c.code AS item, p.gender

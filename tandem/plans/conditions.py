@@ -192,6 +192,21 @@ def encounter_code_pair_rules(spark: SparkSession, data_dir: str, min_count: int
     return rl.pair_rules(_items(spark, data_dir, basket="encounter"), min_count)
 
 
+def category_pair_rules(spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT) -> DataFrame:
+    """Pair rules over condition categories: which groups of conditions patients hold together.
+
+    A basket is one patient's distinct catalogue categories. Codes missing from
+    the catalogue are left out, so N counts the patients with at least one
+    catalogued code. The catalogue is a small dimension table; the join is
+    left to the planner, which broadcasts it when its measured size allows.
+    """
+    codes = readers.read_table(spark, _path(data_dir, "condition_codes"), readers.CONDITION_CODES_SCHEMA).select(
+        F.col("code").alias("item"), "category"
+    )
+    tx = _transactions(spark, data_dir).join(codes, "item").select("basket_id", F.col("category").alias("item"))
+    return rl.pair_rules(its.basket_items(tx), min_count)
+
+
 def code_pair_rules_by_gender(spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT) -> DataFrame:
     """Pair rules mined separately within each patient gender (null gender is a group).
 
