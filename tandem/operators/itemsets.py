@@ -18,6 +18,8 @@ baskets, and "frequent" means a support strictly above ``min_count``.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -120,15 +122,16 @@ def count_pairs(pairs: DataFrame, min_count: int, by: list[str] | None = None) -
 
 def frequent_pairs(items: DataFrame, min_count: int, by: list[str] | None = None) -> DataFrame:
     """Pairs ``item_1 < item_2`` held by more than ``min_count`` baskets."""
+    if not by:
+        return Levels(items, min_count).f2
     f1 = frequent_items(items, min_count, by)
     return count_pairs(candidate_pairs(items, f1, by), min_count, by)
 
 
-def candidate_triples(items: DataFrame, min_count: int) -> DataFrame:
-    """Per basket, every triple ``a < b < c`` whose pairs (a,b), (a,c), (b,c) are all frequent."""
-    f1 = frequent_items(items, min_count)
+def triples_of(items: DataFrame, f1: DataFrame, f2: DataFrame) -> DataFrame:
+    """Per basket, every triple ``a < b < c`` of frequent items whose pairs are all in ``f2``."""
     pairs = candidate_pairs(items, f1)
-    f2 = count_pairs(pairs, min_count).select("item_1", "item_2")
+    f2 = f2.select("item_1", "item_2")
     held = pairs.join(f2, ["item_1", "item_2"], "left_semi")
     x = held.alias("x")
     y = held.alias("y")
@@ -147,16 +150,55 @@ def candidate_triples(items: DataFrame, min_count: int) -> DataFrame:
     return triples.join(closing, ["item_2", "item_3"], "left_semi").select("basket_id", "item_1", "item_2", "item_3")
 
 
-def frequent_triples(items: DataFrame, min_count: int) -> DataFrame:
-    """Triples ``a < b < c`` held by more than ``min_count`` baskets."""
+def count_triples(triples: DataFrame, min_count: int) -> DataFrame:
     return (
-        candidate_triples(items, min_count)
-        .groupBy("item_1", "item_2", "item_3")
+        triples.groupBy("item_1", "item_2", "item_3")
         .agg(F.count(F.lit(1)).alias("support"))
         .where(F.col("support") > F.lit(min_count))
     )
 
 
+class Levels:
+    """The frequent items, pairs and triples of one basket table, each mined once.
+
+    Every level is materialised (checkpointed) the first time it is asked for,
+    so jobs that need several levels, or the same level twice (rules, top-k
+    lists, candidate listings), never repeat the basket self-joins behind it.
+    Frequent levels are small next to the baskets.
+    """
+
+    def __init__(self, items: DataFrame, min_count: int):
+        self.items = items
+        self.min_count = min_count
+
+    @cached_property
+    def n_baskets(self) -> Column:
+        return basket_count(self.items)
+
+    @cached_property
+    def f1(self) -> DataFrame:
+        return cut_lineage(frequent_items(self.items, self.min_count))
+
+    @cached_property
+    def f2(self) -> DataFrame:
+        return cut_lineage(count_pairs(candidate_pairs(self.items, self.f1), self.min_count))
+
+    @cached_property
+    def f3(self) -> DataFrame:
+        return cut_lineage(count_triples(triples_of(self.items, self.f1, self.f2), self.min_count))
+
+
+def candidate_triples(items: DataFrame, min_count: int) -> DataFrame:
+    """Per basket, every triple ``a < b < c`` whose pairs (a,b), (a,c), (b,c) are all frequent."""
+    levels = Levels(items, min_count)
+    return triples_of(items, levels.f1, levels.f2)
+
+
+def frequent_triples(items: DataFrame, min_count: int) -> DataFrame:
+    """Triples ``a < b < c`` held by more than ``min_count`` baskets."""
+    return Levels(items, min_count).f3
+
+
 def top_itemsets(itemsets: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` most frequent itemsets with ``rank``; ties by the items ascending."""
     from tandem.operators.ranking import top_n

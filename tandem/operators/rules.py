@@ -22,25 +22,25 @@ def _with_n(df: DataFrame, n: Column) -> DataFrame:
     return df.withColumn("n_baskets", n)
 
 
-def pair_rules(items: DataFrame, min_count: int, consequents: str = "last") -> DataFrame:
+def pair_rules(items: DataFrame, min_count: int, consequents: str = "last", levels: its.Levels | None = None) -> DataFrame:
     """Rules ``[a] -> b`` from every frequent pair, with all metrics.
 
     ``consequents="last"`` gives one rule per pair ``a < b`` (``[a] -> b``);
-    ``consequents="all"`` also gives ``[b] -> a``.
+    ``consequents="all"`` also gives ``[b] -> a``. ``levels`` shares already
+    mined frequent sets of ``items`` with other rule jobs.
     """
-    f1 = its.frequent_items(items, min_count)
-    f2 = its.frequent_pairs(items, min_count)
+    lv = levels or its.Levels(items, min_count)
     sides = [("item_1", "item_2")] if consequents == "last" else [("item_1", "item_2"), ("item_2", "item_1")]
     rules = None
     for ante, cons in sides:
-        part = f2.select(
+        part = lv.f2.select(
             F.array(F.col(ante)).alias("antecedent"),
             F.col(ante).alias("_x"),
             F.col(cons).alias("consequent"),
             F.col("support").alias("n_xy"),
         )
         rules = part if rules is None else rules.unionByName(part)
-    return _finish(rules, f1, f1_on="_x", n=its.basket_count(items))
+    return _finish(rules, lv.f1, f1_on="_x", n=lv.n_baskets)
 
 
 def _finish(rules: DataFrame, f1: DataFrame, f1_on: str | None, n: Column, n_x_table: DataFrame | None = None) -> DataFrame:
@@ -52,28 +52,26 @@ def _finish(rules: DataFrame, f1: DataFrame, f1_on: str | None, n: Column, n_x_t
     return with_rule_metrics(_with_n(rules, n)).select(*RULE_COLUMNS)
 
 
-def triple_rules(items: DataFrame, min_count: int, consequents: str = "last") -> DataFrame:
+def triple_rules(items: DataFrame, min_count: int, consequents: str = "last", levels: its.Levels | None = None) -> DataFrame:
     """Rules ``[a, b] -> c`` from every frequent triple, with all metrics.
 
     ``consequents="all"`` gives the three rules of each triple, the antecedent
     being the other two items in order.
     """
-    f1 = its.frequent_items(items, min_count)
-    f2 = its.frequent_pairs(items, min_count)
-    f3 = its.frequent_triples(items, min_count)
+    lv = levels or its.Levels(items, min_count)
     sides = [("item_1", "item_2", "item_3")]
     if consequents == "all":
         sides += [("item_1", "item_3", "item_2"), ("item_2", "item_3", "item_1")]
     rules = None
     for a, b, c in sides:
-        part = f3.select(
+        part = lv.f3.select(
             F.array(F.col(a), F.col(b)).alias("antecedent"),
             F.col(c).alias("consequent"),
             F.col("support").alias("n_xy"),
         )
         rules = part if rules is None else rules.unionByName(part)
-    n_x = f2.select(F.array("item_1", "item_2").alias("antecedent"), F.col("support").alias("n_x"))
-    return _finish(rules, f1, f1_on=None, n=its.basket_count(items), n_x_table=n_x)
+    n_x = lv.f2.select(F.array("item_1", "item_2").alias("antecedent"), F.col("support").alias("n_x"))
+    return _finish(rules, lv.f1, f1_on=None, n=lv.n_baskets, n_x_table=n_x)
 
 
 def itemset_rules(items: DataFrame, frequent: DataFrame) -> DataFrame:

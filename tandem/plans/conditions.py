@@ -19,7 +19,7 @@ from tandem.operators.ranking import global_rank
 from tandem.operators.sampling import sample_groups
 from tandem.sources import readers
 from tandem.sources.writers import rule_lines, write_rules, write_table, write_top_itemsets
-from tandem.storage import scratch_folder
+from tandem.storage import cut_lineage, scratch_folder
 
 MIN_COUNT = 1000
 MIN_STD_LIFT = 0.2
@@ -33,8 +33,15 @@ def _transactions(spark: SparkSession, data_dir: str, basket: str = "patient") -
     return readers.read_transactions(spark, _path(data_dir, "conditions"), basket_col=basket)
 
 
-def _items(spark: SparkSession, data_dir: str, basket: str = "patient") -> DataFrame:
-    return its.basket_items(_transactions(spark, data_dir, basket))
+def _items(spark: SparkSession, data_dir: str, basket: str = "patient", materialize: bool = True) -> DataFrame:
+    """Distinct ``(basket_id, item)`` rows.
+
+    Jobs that mine several levels read the baskets many times, so by default
+    they are materialised once (a checkpoint in the shared folder) instead of
+    scanning and de-duplicating the records for every level.
+    """
+    items = its.basket_items(_transactions(spark, data_dir, basket))
+    return cut_lineage(items) if materialize else items
 
 
 # --- reading and sampling ---------------------------------------------------
@@ -64,7 +71,7 @@ def patient_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_codes(spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT) -> DataFrame:
     """Codes held by more than ``min_count`` patients, with their patient counts."""
-    return its.frequent_items(_items(spark, data_dir), min_count)
+    return its.frequent_items(_items(spark, data_dir, materialize=False), min_count)
 
 
 def candidate_code_pairs(spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT) -> DataFrame:
@@ -100,12 +107,12 @@ def top_code_triples(spark: SparkSession, data_dir: str, n: int = 10, min_count:
 
 def code_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each code's share of all patient baskets."""
-    return its.item_probability(_items(spark, data_dir))
+    return its.item_probability(_items(spark, data_dir, materialize=False))
 
 
 def basket_widths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients per number of distinct codes, with the pairs and triples they could form."""
-    return its.basket_width_profile(_items(spark, data_dir))
+    return its.basket_width_profile(_items(spark, data_dir, materialize=False))
 
 
 def approx_patients_per_code(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
@@ -164,7 +171,8 @@ def pair_standardized_lift(spark: SparkSession, data_dir: str, min_count: int =
 
 
 def _pair_and_triple_rules(items: DataFrame, min_count: int) -> DataFrame:
-    return rl.pair_rules(items, min_count).unionByName(rl.triple_rules(items, min_count))
+    levels = its.Levels(items, min_count)
+    return rl.pair_rules(items, min_count, levels=levels).unionByName(rl.triple_rules(items, min_count, levels=levels))
 
 
 def strong_code_rules(
@@ -204,7 +212,7 @@ def category_pair_rules(spark: SparkSession, data_dir: str, min_count: int = MIN
         F.col("code").alias("item"), "category"
     )
     tx = _transactions(spark, data_dir).join(codes, "item").select("basket_id", F.col("category").alias("item"))
-    return rl.pair_rules(its.basket_items(tx), min_count)
+    return rl.pair_rules(cut_lineage(its.basket_items(tx)), min_count)
 
 
 def code_pair_rules_by_gender(spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT) -> DataFrame:
@@ -273,12 +281,13 @@ def _rules_job(
     min_std_lift: float,
     out_root: str,
 ) -> DataFrame:
+    levels = its.Levels(items, min_count)
     if size == 2:
-        top = its.top_itemsets(its.frequent_pairs(items, min_count), 10)
-        rules = rl.pair_rules(items, min_count)
+        top = its.top_itemsets(levels.f2, 10)
+        rules = rl.pair_rules(items, min_count, levels=levels)
     else:
-        top = its.top_itemsets(its.frequent_triples(items, min_count), 10)
-        rules = rl.triple_rules(items, min_count)
+        top = its.top_itemsets(levels.f3, 10)
+        rules = rl.triple_rules(items, min_count, levels=levels)
     write_top_itemsets(top, f"{out_root}/top_10_{'pairs' if size == 2 else 'triples'}")
     strong = rules.where(F.col("std_lift_compat") > F.lit(min_std_lift))
     folder = write_rules(strong, out_root, metric="std_lift_compat", prefix="association_rules")
