@@ -17,12 +17,12 @@ whole-stage code generation. Divisions that can meet a zero divisor use
   where a probability belongs: ``(m - n_xy) / (m - 1)`` with
   ``m = max(n_x + n_y / N - 1, 1 / N)``. It tracks ``1 - confidence``, so a
   cut-off on it keeps the weaker rules; it is offered for comparison with
-  results published with that formula.
+  results computed with that formula.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RULE_COLUMNS = [
@@ -40,16 +40,33 @@ RULE_COLUMNS = [
 ]
 
 
+def std_lift_col() -> Column:
+    """Standardised lift from the count columns; NULL when its bounds meet."""
+    n_xy, n_x, n_y, n = (F.col(c) for c in ("n_xy", "n_x", "n_y", "n_baskets"))
+    lo = F.greatest(n_x + n_y - n, F.lit(1))
+    return F.try_divide(n_xy - lo, F.least(n_x, n_y) - lo).cast("double")
+
+
+def std_lift_compat_col() -> Column:
+    """The variant standardised lift from the count columns."""
+    n_xy, n_x, n_y, n = (F.col(c) for c in ("n_xy", "n_x", "n_y", "n_baskets"))
+    m = F.greatest(n_x + n_y / n - F.lit(1), F.lit(1) / n)
+    return F.try_divide(m - n_xy, m - F.lit(1)).cast("double")
+
+
 def with_rule_metrics(df: DataFrame) -> DataFrame:
     """Add confidence, interest, lift, std_lift and std_lift_compat columns."""
     n_xy, n_x, n_y, n = (F.col(c) for c in ("n_xy", "n_x", "n_y", "n_baskets"))
     confidence = n_xy / n_x
-    lo = F.greatest(n_x + n_y - n, F.lit(1))
-    m = F.greatest(n_x + n_y / n - F.lit(1), F.lit(1) / n)
     return (
         df.withColumn("confidence", confidence)
         .withColumn("interest", F.col("confidence") - n_y / n)
         .withColumn("lift", F.col("confidence") * n / n_y)
-        .withColumn("std_lift", F.try_divide(n_xy - lo, F.least(n_x, n_y) - lo).cast("double"))
-        .withColumn("std_lift_compat", F.try_divide(m - n_xy, m - F.lit(1)).cast("double"))
+        .withColumn("std_lift", std_lift_col())
+        .withColumn("std_lift_compat", std_lift_compat_col())
     )
+
+
+def with_standardized_lift(df: DataFrame) -> DataFrame:
+    """Add only ``std_lift`` and ``std_lift_compat`` to a table of rule counts."""
+    return df.withColumn("std_lift", std_lift_col()).withColumn("std_lift_compat", std_lift_compat_col())

@@ -130,7 +130,7 @@ def ranked_candidate_posts(
     """Candidate pairs scored by signature agreement and ranked best first.
 
     ``similarity = matches / 143``; ``similarity_compat = matches / (286 - matches)``
-    is the score some published LSH code prints; both rank pairs alike.
+    is an older agreement score kept for comparison; both rank pairs alike.
     """
     corpus = post_corpus(spark, data_dir)
     set_sigs = sim.set_signatures(corpus)

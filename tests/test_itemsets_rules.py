@@ -6,9 +6,10 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from tandem.functions.metrics import with_rule_metrics
+from tandem.functions.metrics import with_rule_metrics, with_standardized_lift
 from tandem.operators import itemsets as its
 from tandem.operators import rules as rl
+from tandem.operators.sampling import sample_baskets
 
 # Six baskets; "10" sorts before "2" as text, b1 repeats an item, b6 holds only an item
 # whose count equals the threshold, and (2, 4) is too rare for the triple (10, 2, 4).
@@ -159,8 +160,8 @@ def test_rules_by_group_equal_rules_per_group(spark):
     assert grouped == {("F", ("10",), "2"): 3, ("F", ("10",), "30"): 3, ("F", ("2",), "30"): 3}
 
 
-def test_published_metric_vectors(spark):
-    # Counts recovered from published rule metrics, and the metrics printed for them.
+def test_metric_vectors(spark):
+    # Rule counts and the metric values they must give, to 1e-12.
     vectors = [
         (4427, 6525, 13995, 0.6784674329501915, 0.02976992669265932, 1.0458918469787375, 0.3215453183903218),
         (1867, 2885, 13995, 0.6471403812824956, -0.0015571249750365723, 0.9975996131324445, 0.35290314606848855),
@@ -209,3 +210,16 @@ def test_item_probability_counts_every_basket(items):
     got = {r.item: r.probability for r in its.item_probability(items).collect()}
     assert got["99"] == pytest.approx(1 / 6)
     assert got["10"] == pytest.approx(4 / 6)
+
+
+def test_standardized_lift_alone_equals_full_metrics(spark):
+    df = spark.createDataFrame([(5301, 6525, 6509, 21574), (3, 3, 3, 3)], "n_xy long, n_x long, n_y long, n_baskets long")
+    alone = sorted(tuple(r) for r in with_standardized_lift(df).collect())
+    full = sorted(tuple(r) for r in with_rule_metrics(df).select(*df.columns, "std_lift", "std_lift_compat").collect())
+    assert alone == full
+
+
+def test_sample_baskets_keeps_whole_baskets(items):
+    sample = sample_baskets(items, 0.5, 3).collect()
+    kept = {r.basket_id for r in sample}
+    assert len(sample) == sum(len(set(BASKETS[b])) for b in kept)
