@@ -303,8 +303,8 @@ def pair_rules_job(
 ) -> DataFrame:
     """Whole pair job: read records, mine frequent pairs, write the top ten and the strong rules.
 
-    Rules are kept when ``std_lift_compat`` is above the cut-off, the selection
-    the variant standardised lift selects. Returns the written rules, read back.
+    Rules are kept when the variant standardised lift ``std_lift_compat`` is
+    above the cut-off. Returns the written rules, read back.
     """
     out = _out(spark, out_root, "pair_rules_job")
     return _rules_job(spark, _items(spark, data_dir), 2, min_count, min_std_lift, out)
