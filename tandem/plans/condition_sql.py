@@ -209,6 +209,16 @@ counts AS (
 SELECT gender, antecedent, consequent, n_xy, n_x, n_y, n_baskets, {_METRICS} FROM counts
 """
 
+# Encounter baskets, mined separately for each encounter class.
+ENCOUNTER_CLASS_PAIR_RULES_SQL = CODE_PAIR_RULES_BY_GENDER_SQL.replace(
+    """  SELECT DISTINCT c.patient AS basket_id, c.code AS item, p.gender
+  FROM conditions c JOIN patients p ON p.patient_id = c.patient
+  WHERE c.patient IS NOT NULL AND c.code IS NOT NULL),""",
+    """  SELECT DISTINCT c.encounter AS basket_id, c.code AS item, e.encounter_class AS gender
+  FROM conditions c JOIN encounters e ON e.encounter_id = c.encounter
+  WHERE c.encounter IS NOT NULL AND c.code IS NOT NULL),""",
+).replace("SELECT gender, antecedent,", "SELECT gender AS encounter_class, antecedent,")
+
 SAMPLE_CONDITION_ROWS_SQL = """
 SELECT * FROM conditions
 WHERE ('0x' || substr(md5('{seed}:' || patient), 1, 8))::BIGINT < {fraction} * 4294967296

@@ -227,6 +227,20 @@ def code_pair_rules_by_gender(spark: SparkSession, data_dir: str, min_count: int
     return rl.pair_rules_by_group(items, min_count, ["gender"])
 
 
+def encounter_class_pair_rules(spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT) -> DataFrame:
+    """Encounter pair rules mined separately for each encounter class (emergency, inpatient, ...).
+
+    A basket is one encounter's distinct codes; support, frequency and N are
+    counted within the class. Encounters missing from the encounters table are
+    left out.
+    """
+    encounters = readers.read_table(spark, _path(data_dir, "encounters"), readers.ENCOUNTERS_SCHEMA).select(
+        F.col("encounter_id").alias("basket_id"), "encounter_class"
+    )
+    items = _items(spark, data_dir, basket="encounter").join(encounters, "basket_id")
+    return rl.pair_rules_by_group(items, min_count, ["encounter_class"])
+
+
 def described_strong_pair_rules(
     spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT, min_std_lift: float = MIN_STD_LIFT
 ) -> DataFrame:

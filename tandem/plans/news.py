@@ -37,7 +37,9 @@ def latest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_posts(spark, data_dir).select(F.col("tweet_id").alias("doc_id"), "text")
+    # Only the columns the latest-row choice needs travel through its shuffle.
+    posts = readers.read_news_posts(spark, _path(data_dir, "news_posts")).select("tweet_id", "collected_at", "text")
+    return sim.latest_rows(posts).select(F.col("tweet_id").alias("doc_id"), "text")
 
 
 def post_corpus(spark: SparkSession, data_dir: str, k: int = 9) -> sim.Corpus:

@@ -51,6 +51,17 @@ PATIENTS_SCHEMA = T.StructType(
     ]
 )
 
+ENCOUNTERS_SCHEMA = T.StructType(
+    [
+        T.StructField("encounter_id", T.StringType()),
+        T.StructField("patient_id", T.StringType()),
+        T.StructField("start_ts", T.TimestampType()),
+        T.StructField("stop_ts", T.TimestampType()),
+        T.StructField("encounter_class", T.StringType()),
+        T.StructField("base_cost", T.DoubleType()),
+    ]
+)
+
 CONDITION_CODES_SCHEMA = T.StructType(
     [
         T.StructField("code", T.StringType()),

@@ -43,6 +43,11 @@ CASES = [
     ("encounter", lambda s, d: C.encounter_code_pair_rules(s, d, 10), S.ENCOUNTER_CODE_PAIR_RULES_SQL.replace("{min_count}", "10")),
     ("gender", lambda s, d: C.code_pair_rules_by_gender(s, d, 20), S.CODE_PAIR_RULES_BY_GENDER_SQL.replace("{min_count}", "20")),
     ("category", lambda s, d: C.category_pair_rules(s, d, P["min_count"]), S.CATEGORY_PAIR_RULES_SQL),
+    (
+        "encounter_class",
+        lambda s, d: C.encounter_class_pair_rules(s, d, 3),
+        S.ENCOUNTER_CLASS_PAIR_RULES_SQL.replace("{min_count}", "3"),
+    ),
     ("sample", lambda s, d: C.sample_condition_rows(s, d, 0.3, 7), S.SAMPLE_CONDITION_ROWS_SQL),
     ("top_lines", lambda s, d: C.top_pairs_file(s, d, P["min_count"]), S.TOP_CODE_PAIR_LINES_SQL),
     ("written_rules", lambda s, d: C.written_pair_rules(s, d, P["min_count"]), S.PAIR_RULES_JOB_SQL),
@@ -66,3 +71,4 @@ def test_thresholds_leave_work_to_check(spark, sf001):
     assert C.frequent_code_triples(spark, sf001, P["min_count"]).count() > 0
     assert C.strong_code_rules_compat(spark, sf001, P["min_count"]).count() > 0
     assert C.category_pair_rules(spark, sf001, P["min_count"]).count() > 0
+    assert C.encounter_class_pair_rules(spark, sf001, 3).count() > 0
