@@ -127,7 +127,8 @@ def approx_patients_per_code(spark: SparkSession, data_dir: str, rsd: float = 0.
 
 def frequent_code_sets(spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT, max_size: int | None = None) -> DataFrame:
     """Frequent code sets of every size, mined level by level."""
-    return its.frequent_itemsets(_items(spark, data_dir), min_count, max_size)
+    # The level-wise miner materialises its own input, so the baskets are not materialised twice.
+    return its.frequent_itemsets(_items(spark, data_dir, materialize=False), min_count, max_size)
 
 
 def maximal_code_sets(spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT) -> DataFrame:
