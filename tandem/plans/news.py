@@ -341,6 +341,42 @@ def outlet_copy_share(spark: SparkSession, data_dir: str, threshold: float = THR
     )
 
 
+def outlet_pair_copy_counts(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
+    """Who copies whom: per (source outlet, copying outlet), the posts of the second that nearly copy
+    an earlier post of the first.
+
+    A post copies an outlet when a truly similar post of that outlet (or one
+    with the same shingle set) came before it: smaller ``created_at``, ties by
+    id. Work stays at the level of shingle sets: per set, the earliest post of
+    each outlet is found once, and each post meets the per-outlet earliest posts
+    of its own set and of the sets truly similar to it, so a story copied many
+    times costs rows in proportion to its posts, not to their pairs.
+    """
+    corpus = post_corpus(spark, data_dir)
+    posts = latest_posts(spark, data_dir).select(F.col("tweet_id").alias("doc_id"), "outlet", "created_at")
+    members = corpus.members.join(posts, "doc_id")
+    earliest = members.groupBy("set_id", F.col("outlet").alias("source_outlet")).agg(
+        F.min(F.struct("created_at", "doc_id")).alias("_first")
+    )
+    pairs = similar_set_pairs(corpus, threshold).select("set_a", "set_b")
+    neighbours = (
+        pairs.select(F.col("set_a").alias("set_id"), F.col("set_b").alias("nb"))
+        .unionByName(pairs.select(F.col("set_b").alias("set_id"), F.col("set_a").alias("nb")))
+        .unionByName(corpus.sets.select("set_id", F.col("set_id").alias("nb")))
+    )
+    copied = (
+        members.join(neighbours, "set_id")
+        .join(earliest.withColumnRenamed("set_id", "nb"), "nb")
+        .where(
+            (F.col("source_outlet") != F.col("outlet"))
+            & (F.struct(F.col("_first.created_at"), F.col("_first.doc_id")) < F.struct("created_at", "doc_id"))
+        )
+        .select("source_outlet", F.col("outlet").alias("copier_outlet"), "doc_id")
+        .distinct()
+    )
+    return copied.groupBy("source_outlet", "copier_outlet").agg(F.count(F.lit(1)).alias("copies"))
+
+
 # --- whole jobs ---------------------------------------------------------------
 
 

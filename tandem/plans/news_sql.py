@@ -174,6 +174,17 @@ SELECT o.outlet, coalesce(per.posts, 0)::BIGINT AS posts, coalesce(per.copies, 0
 FROM news_outlets o LEFT JOIN per USING (outlet)"""
 )
 
+# Per (source outlet, copying outlet): posts of the second that nearly copy an earlier post of the first.
+OUTLET_PAIR_COPY_COUNTS_SQL = (
+    _SIGNATURES
+    + """, edges AS (SELECT doc_a AS x, doc_b AS y FROM true_pairs UNION ALL SELECT doc_b, doc_a FROM true_pairs),
+copies AS (
+  SELECT DISTINCT p.outlet AS source_outlet, q.outlet AS copier_outlet, q.tweet_id
+  FROM edges e JOIN posts q ON q.tweet_id = e.x JOIN posts p ON p.tweet_id = e.y
+  WHERE p.outlet <> q.outlet AND (p.created_at < q.created_at OR (p.created_at = q.created_at AND p.tweet_id < q.tweet_id)))
+SELECT source_outlet, copier_outlet, count(*)::BIGINT AS copies FROM copies GROUP BY source_outlet, copier_outlet"""
+)
+
 # Each post's first-collected row.
 FIRST_COLLECTED_POSTS_SQL = (
     "SELECT tweet_id, created_at, collected_at, outlet, lang, text, url, retweet_count, is_retweet FROM news_posts "
