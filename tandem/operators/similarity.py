@@ -78,6 +78,30 @@ class Corpus:
         return self.members.join(self.sets.where(F.col("set_size") > 1).select("set_id"), "set_id", "left_semi")
 
 
+def save_corpus(corpus: Corpus, path: str) -> Corpus:
+    """Write ``members`` and ``sets`` as Parquet tables under ``path`` and return them read back.
+
+    A ``_SUCCESS`` marker of the ``sets`` table is written last, so a folder
+    whose write was cut off is never taken for a complete corpus.
+    """
+    root = path.rstrip("/")
+    corpus.members.write.mode("overwrite").parquet(f"{root}/members")
+    corpus.sets.write.mode("overwrite").parquet(f"{root}/sets")
+    return load_corpus(corpus.sets.sparkSession, root)
+
+
+def load_corpus(spark, path: str) -> Corpus:
+    """A corpus written by :func:`save_corpus`."""
+    root = path.rstrip("/")
+    return Corpus(members=spark.read.parquet(f"{root}/members"), sets=spark.read.parquet(f"{root}/sets"))
+
+
+def corpus_exists(spark, path: str) -> bool:
+    """Whether ``path`` holds a completely written corpus."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/sets/_SUCCESS")
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
 def build_corpus(shingled: DataFrame) -> Corpus:
     """Group documents by identical shingle sets.
 

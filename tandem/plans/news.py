@@ -42,9 +42,19 @@ def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return sim.latest_rows(posts).select(F.col("tweet_id").alias("doc_id"), "text")
 
 
-def post_corpus(spark: SparkSession, data_dir: str, k: int = 9) -> sim.Corpus:
-    """The posts grouped into distinct shingle sets (checkpointed)."""
-    return sim.build_corpus(sim.shingle_documents(_docs(spark, data_dir), k))
+def post_corpus(spark: SparkSession, data_dir: str, k: int = 9, store: str | None = None) -> sim.Corpus:
+    """The posts grouped into distinct shingle sets (checkpointed).
+
+    With ``store``, the corpus is built once and kept there as Parquet tables;
+    later calls with the same ``store`` read it instead of shingling the posts
+    again, so a pipeline of several news jobs pays for shingling once. A store
+    belongs to one snapshot of the posts and one ``k``: use a new folder when
+    either changes.
+    """
+    if store and sim.corpus_exists(spark, store):
+        return sim.load_corpus(spark, store)
+    corpus = sim.build_corpus(sim.shingle_documents(_docs(spark, data_dir), k))
+    return sim.save_corpus(corpus, store) if store else corpus
 
 
 # --- reading and cleaning ----------------------------------------------------

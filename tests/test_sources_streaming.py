@@ -264,3 +264,16 @@ def test_latest_rows_keeps_latest_collection(spark):
     assert got == {1: "new", 2: "only"}
     w = Window.partitionBy("tweet_id")
     assert sim.latest_rows(spark.createDataFrame(rows, schema)).withColumn("n", F.count("*").over(w)).where("n > 1").count() == 0
+
+
+def test_corpus_store_round_trip(spark, sf0001):
+    from tandem.plans import news as N
+
+    store = f"{scratch_folder(spark, 'test_corpus_store')}/corpus"
+    built = N.post_corpus(spark, sf0001, store=store)
+    assert sim.corpus_exists(spark, store)
+    again = N.post_corpus(spark, sf0001, store=store)
+    fresh = N.post_corpus(spark, sf0001)
+    for a, b in ((built.members, fresh.members), (again.members, fresh.members)):
+        assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    assert sorted(r.set_id for r in again.sets.collect()) == sorted(r.set_id for r in fresh.sets.collect())
