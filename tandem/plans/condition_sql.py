@@ -219,6 +219,22 @@ ENCOUNTER_CLASS_PAIR_RULES_SQL = CODE_PAIR_RULES_BY_GENDER_SQL.replace(
   WHERE c.encounter IS NOT NULL AND c.code IS NOT NULL),""",
 ).replace("SELECT gender, antecedent,", "SELECT gender AS encounter_class, antecedent,")
 
+# Per frequent pair: patients whose first onset of a came before, after or on the day of b's.
+CONDITION_ONSET_ORDER_SQL = """
+WITH fo AS (
+  SELECT patient AS basket_id, code AS item, min(start) AS onset FROM conditions
+  WHERE patient IS NOT NULL AND code IS NOT NULL GROUP BY patient, code),
+f1 AS (SELECT item FROM fo GROUP BY item HAVING count(*) > {min_count}),
+fi AS (SELECT * FROM fo WHERE item IN (SELECT item FROM f1)),
+p AS (SELECT a.item AS item_1, b.item AS item_2, a.onset AS o1, b.onset AS o2
+      FROM fi a JOIN fi b ON a.basket_id = b.basket_id AND a.item < b.item)
+SELECT item_1, item_2, count(*)::BIGINT AS patients,
+       count(*) FILTER (WHERE o1 < o2)::BIGINT AS a_first,
+       count(*) FILTER (WHERE o1 > o2)::BIGINT AS b_first,
+       count(*) FILTER (WHERE o1 = o2)::BIGINT AS same_day
+FROM p GROUP BY item_1, item_2 HAVING count(*) > {min_count}
+"""
+
 SAMPLE_CONDITION_ROWS_SQL = """
 SELECT * FROM conditions
 WHERE ('0x' || substr(md5('{seed}:' || patient), 1, 8))::BIGINT < {fraction} * 4294967296

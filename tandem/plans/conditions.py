@@ -242,6 +242,45 @@ def encounter_class_pair_rules(spark: SparkSession, data_dir: str, min_count: in
     return rl.pair_rules_by_group(items, min_count, ["encounter_class"])
 
 
+def condition_onset_order(spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT) -> DataFrame:
+    """For each frequent code pair ``a < b``: patients whose first onset of ``a`` came before, after,
+    or on the same day as their first onset of ``b``, to tell co-occurrence from progression.
+
+    Columns: ``item_1, item_2, patients, a_first, b_first, same_day``; ``patients``
+    is the pair's support. A patient's first onset of a code is an ordinary
+    aggregate (partial, skew-safe); the pair step is the pruned basket
+    self-join of the frequent-pair mining, carrying the two onset days.
+    """
+    records = readers.read_conditions(spark, _path(data_dir, "conditions")).where(
+        F.col("patient").isNotNull() & F.col("code").isNotNull()
+    )
+    onsets = cut_lineage(
+        records.groupBy(F.col("patient").alias("basket_id"), F.col("code").alias("item")).agg(
+            F.min("start").alias("onset")
+        )
+    )
+    levels = its.Levels(onsets.select("basket_id", "item"), min_count)
+    held = onsets.join(levels.f1.select("item"), "item", "left_semi")
+    a, b = held.alias("a"), held.alias("b")
+    pairs = a.join(b, (F.col("a.basket_id") == F.col("b.basket_id")) & (F.col("a.item") < F.col("b.item"))).select(
+        F.col("a.item").alias("item_1"),
+        F.col("b.item").alias("item_2"),
+        F.col("a.onset").alias("_o1"),
+        F.col("b.onset").alias("_o2"),
+    )
+    counted = pairs.join(levels.f2.select("item_1", "item_2"), ["item_1", "item_2"], "left_semi")
+
+    def tally(cond):
+        return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
+
+    return counted.groupBy("item_1", "item_2").agg(
+        F.count(F.lit(1)).alias("patients"),
+        tally(F.col("_o1") < F.col("_o2")).alias("a_first"),
+        tally(F.col("_o1") > F.col("_o2")).alias("b_first"),
+        tally(F.col("_o1") == F.col("_o2")).alias("same_day"),
+    )
+
+
 def described_strong_pair_rules(
     spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT, min_std_lift: float = MIN_STD_LIFT
 ) -> DataFrame:

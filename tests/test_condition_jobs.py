@@ -48,6 +48,7 @@ CASES = [
         lambda s, d: C.encounter_class_pair_rules(s, d, 3),
         S.ENCOUNTER_CLASS_PAIR_RULES_SQL.replace("{min_count}", "3"),
     ),
+    ("onset_order", lambda s, d: C.condition_onset_order(s, d, P["min_count"]), S.CONDITION_ONSET_ORDER_SQL),
     ("sample", lambda s, d: C.sample_condition_rows(s, d, 0.3, 7), S.SAMPLE_CONDITION_ROWS_SQL),
     ("top_lines", lambda s, d: C.top_pairs_file(s, d, P["min_count"]), S.TOP_CODE_PAIR_LINES_SQL),
     ("written_rules", lambda s, d: C.written_pair_rules(s, d, P["min_count"]), S.PAIR_RULES_JOB_SQL),
@@ -72,3 +73,4 @@ def test_thresholds_leave_work_to_check(spark, sf001):
     assert C.strong_code_rules_compat(spark, sf001, P["min_count"]).count() > 0
     assert C.category_pair_rules(spark, sf001, P["min_count"]).count() > 0
     assert C.encounter_class_pair_rules(spark, sf001, 3).count() > 0
+    assert C.condition_onset_order(spark, sf001, P["min_count"]).count() > 0
