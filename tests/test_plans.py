@@ -12,6 +12,8 @@ JOBS = {
     "frequent_itemsets": lambda s, d: C.frequent_code_sets(s, d, 5),
     "pair_rules_by_gender": lambda s, d: C.code_pair_rules_by_gender(s, d, 5),
     "category_pair_rules": lambda s, d: C.category_pair_rules(s, d, 5),
+    "encounter_class_pair_rules": lambda s, d: C.encounter_class_pair_rules(s, d, 5),
+    "condition_onset_order": lambda s, d: C.condition_onset_order(s, d, 5),
     "signatures": N.post_signatures,
     "ranked_candidates": N.ranked_candidate_posts,
     "true_similar_pairs": N.true_similar_posts,
