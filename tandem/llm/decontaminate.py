@@ -60,7 +60,7 @@ def _window_hashes(template_words: Column, width: int) -> Column:
 
     def runs(ws: Column) -> Column:
         last = F.size(ws) - width
-        run = lambda i: F.xxhash64(F.slice(ws, i + 1, width))
+        run = lambda i: F.xxhash64(*[F.get(ws, i + j) for j in range(width)])  # slice() would copy each run
         return F.when(last >= 0, F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), run))
 
     return _once(template_words, runs)

@@ -24,8 +24,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: A word is a longest run of other characters than ASCII white space.
-WORD = r"[^\x20\x09-\x0D]+"
+#: Words are the longest runs of other characters than these.
+SPACE = r"[\x20\x09-\x0D]+"
 
 #: Documents that are numbered together within a source.
 BUCKET_DOCS = 20_000
@@ -37,8 +37,13 @@ SHARD_BLOCKS = 4096
 PRIMES = (2147483647, 2147483629, 2147483587, 2147483579, 2147483563, 2147483549, 2147483543, 2147483497)
 
 
+def split_words(text: Column) -> Column:
+    """The words of a text; an empty array for a text without any."""
+    return F.filter(F.split(text, SPACE), lambda w: w != "")
+
+
 def word_count(text: Column) -> Column:
-    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+    return F.coalesce(F.size(split_words(text)), F.lit(0)).cast("long")
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0) -> DataFrame:
@@ -134,7 +139,7 @@ def mix_sources(
         rows.where("size > 0").withColumn("within", F.coalesce(F.sum("size").over(before), F.lit(0)))
         .alias("r").join(begins.alias("b"), F.expr("r.source <=> b.source AND r.bucket = b.bucket"))
         .select("r.source", "source_no", "doc_id", "text", "size", (F.col("part_begin") + F.col("within")).alias("begin"))
-        .withColumn("words", F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
+        .withColumn("words", split_words(F.col("text")))
         .select("*", F.explode(F.sequence(F.floor(begin / block_words), F.floor(last / block_words))).alias("block"))
         .withColumn("first_word", F.greatest(edge, begin) - begin)
         .withColumn("offset", F.greatest(edge, begin) - edge)
