@@ -57,3 +57,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         return cached.checkpoint(eager=True)
     finally:
         cached.unpersist()
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared root and read it back.
+
+    For tables that several later steps read: unlike a checkpoint it is
+    compressed, and each step reads only the columns and rows it needs.
+    """
+    spark = df.sparkSession
+    folder = scratch_folder(spark, job)
+    df.write.parquet(folder)
+    return spark.read.parquet(folder)
