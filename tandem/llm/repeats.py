@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tandem.llm.words import mix, range_hashes, word_hashes, word_spans
+from tandem.storage import stored
 
 ANCHOR_WORDS = 6
 
@@ -96,14 +97,18 @@ def _table(parts: list[dict]) -> pd.DataFrame:
 
 
 def _marked(rows: DataFrame) -> DataFrame:
-    """Make ``repeat`` say whether the same ``(key, rest)`` also occurs earlier anywhere.
+    """Make ``repeat`` say whether the same ``(key, rest)`` also occurs earlier anywhere, and add ``varied``.
 
-    One expression yields the answer, so that no filter on half of it moves below
-    the exchange: the users of the result then share that exchange.
+    ``varied`` rows share their key with others that have another ``rest``.
     """
-    order = Window.partitionBy("key", "repeat", "rest").orderBy("doc_id", "first")
-    rank = F.row_number().over(order)
-    return rows.repartition("key").withColumn("repeat", F.greatest(F.col("repeat").cast("int"), F.least(rank - 1, F.lit(1))) == 1)
+    alike = Window.partitionBy("key", "repeat", "rest").orderBy("doc_id", "first")
+    same_key = Window.partitionBy("key", "repeat")
+    return (
+        rows.repartition("key")
+        .withColumn("rank", F.row_number().over(alike))
+        .withColumn("varied", F.min("rest").over(same_key) != F.max("rest").over(same_key))
+        .withColumn("repeat", F.col("repeat") | (F.col("rank") > 1))
+    )
 
 
 def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
@@ -125,16 +130,11 @@ def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
             if parts:
                 yield _settle_within(_table(parts))
 
-    whole = _marked(texts.mapInPandas(stretches, _ROWS))
-    by_anchor = Window.partitionBy("key").orderBy("rest")
-    edges = (
-        whole.where("NOT repeat")
-        .withColumn("others", F.coalesce(F.lag("rest").over(by_anchor), F.lead("rest").over(by_anchor)).isNotNull())
-        .where("others")
-        .groupBy("doc_id").agg(F.collect_list(F.struct("first", "count")).alias("runs"))
-    )
+    marked = _marked(texts.mapInPandas(stretches, _ROWS))
+    whole = stored(marked.where("repeat OR varied").select("doc_id", "first", "count", "repeat"), "stretches")
+    edges = whole.where("NOT repeat").groupBy("doc_id").agg(F.collect_list(F.struct("first", "count")).alias("runs"))
     single = _marked(texts.join(edges, "doc_id").select("doc_id", "text", "runs").mapInPandas(single_windows, _ROWS))
-    return whole.unionByName(single).where("repeat").select("doc_id", "first", "count")
+    return whole.where("repeat").unionByName(single.where("repeat"), allowMissingColumns=True).select("doc_id", "first", "count")
 
 
 def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
