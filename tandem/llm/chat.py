@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
-_TURN = re.compile(r"<\|im_start\|>((?:[^\n\\]|\\.)*)\n(.*?)<\|im_end\|>\n", re.DOTALL)
+_TURN = re.compile(r"<\|im_start\|>([^\n]*)\n(.*?)<\|im_end\|>\n", re.DOTALL)
 
 EVENT_KINDS = ("message", "delta", "edit", "regenerate")
 RENDERED = "conv_id string, formatted string, loss array<struct<start:long,end:long>>"

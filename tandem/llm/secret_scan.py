@@ -37,7 +37,7 @@ NAME_PARTS = {
 }
 
 #: Values that stand for a secret without being one.
-PLACEHOLDER = re.compile(r"(?i)(change_?me|example|your[_-]|placeholder|dummy|redacted|null|none|true|false|undefined)|^(.)\2*$|^[$%<{]")
+PLACEHOLDER = re.compile(r"(?i)(change_?me|example|your[_-]|placeholder|dummy|redacted|null|none|true|false|undefined)|^(.)\2*$|^[$%<{\[]")
 
 _OPERATOR = re.compile(r":=|=>|(?<![=!<>:+*/-])=(?!=)|(?<!:):(?![:/])")
 _NAME = re.compile(r"""(?<![\w$.-])([A-Za-z_$][\w$.-]{0,99})(?:["'`]\]?)?[ \t]{0,20}\Z""")
