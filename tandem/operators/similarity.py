@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from tandem.functions.hashing import PRIME, h32, hash_family
 from tandem.functions.text import shingle_array
-from tandem.storage import cut_lineage
+from tandem.storage import cut_lineage, stored
 
 NUM_HASHES = 143
 ROWS = 13
@@ -65,8 +65,8 @@ class Corpus:
 
     ``members``: ``(doc_id, set_id)`` for every document with at least one
     shingle. ``sets``: ``(set_id, set_size, n_shingles, shingles)`` where
-    ``set_id`` is the smallest member id. Both are checkpointed, since every
-    later step reads them.
+    ``set_id`` is the smallest member id. Every later step reads them, so both are
+    stored as Parquet: steps that need ids or sizes alone never read the shingles.
     """
 
     members: DataFrame
@@ -119,9 +119,9 @@ def build_corpus(shingled: DataFrame) -> Corpus:
             F.any_value("n_shingles").alias("n_shingles"),
             F.any_value("shingles").alias("shingles"),
         )
-        sets = cut_lineage(sets)
+        sets = stored(sets, "shingle_sets")
         members = nonempty.select("doc_id", "_key").join(sets.select("_key", "set_id"), "_key").select("doc_id", "set_id")
-        members = cut_lineage(members)
+        members = stored(members, "shingle_set_members")
     finally:
         nonempty.unpersist()
     return Corpus(members=members, sets=sets.drop("_key"))

@@ -159,6 +159,8 @@ TRIPLE_RULES_JOB_SQL = (
     + "WHERE std_lift_compat > {min_std_lift}"
 )
 
+PAIR_AND_TRIPLE_RULES_JOB_SQL = f"SELECT * FROM ({PAIR_RULES_JOB_SQL}) UNION ALL SELECT * FROM ({TRIPLE_RULES_JOB_SQL})"
+
 DESCRIBED_STRONG_PAIR_RULES_SQL = (
     "SELECT r.antecedent, r.consequent, a.description AS antecedent_description, "
     "c.description AS consequent_description, r.confidence, r.lift, r.std_lift, r.std_lift_compat FROM ("
@@ -254,3 +256,16 @@ SELECT a.item AS item_1, b.item AS item_2, count(*)::BIGINT AS support
 FROM items a JOIN items b ON a.basket_id = b.basket_id AND a.item < b.item
 GROUP BY a.item, b.item
 """
+
+# Patient baskets per age band: a code counts in the band of the patient's age at its first onset.
+CODE_PAIR_RULES_BY_AGE_BAND_SQL = CODE_PAIR_RULES_BY_GENDER_SQL.replace(
+    """  SELECT DISTINCT c.patient AS basket_id, c.code AS item, p.gender
+  FROM conditions c JOIN patients p ON p.patient_id = c.patient
+  WHERE c.patient IS NOT NULL AND c.code IS NOT NULL),""",
+    """  SELECT patient || ' ' || band AS basket_id, code AS item, band AS gender FROM (
+    SELECT patient, code, CASE WHEN age < 18 THEN '0-17' WHEN age < 40 THEN '18-39' WHEN age < 65 THEN '40-64' ELSE '65+' END AS band
+    FROM (SELECT c.patient, c.code, year(min(c.start)) - year(p.birthdate) - (strftime(min(c.start), '%m%d') < strftime(p.birthdate, '%m%d'))::INT AS age
+          FROM conditions c JOIN patients p ON p.patient_id = c.patient
+          WHERE c.patient IS NOT NULL AND c.code IS NOT NULL
+          GROUP BY c.patient, c.code, p.birthdate HAVING min(c.start) >= p.birthdate))),""",
+).replace("SELECT gender, antecedent,", "SELECT gender AS age_band, antecedent,")

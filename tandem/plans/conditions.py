@@ -50,10 +50,11 @@ def _items(spark: SparkSession, data_dir: str, basket: str = "patient", material
 def condition_transactions(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Patient-code transactions ``(basket_id, item)``, one per usable record.
 
-    Rows with a null patient or code are left out and, when ``quarantine_path``
-    is given, kept there for inspection.
+    Rows with a null patient or code are left out and written to
+    ``quarantine_path`` for inspection, by default a new folder under the shared root.
     """
-    return readers.read_transactions(spark, _path(data_dir, "conditions"), quarantine_path=quarantine_path)
+    rejected = quarantine_path or f"{scratch_folder(spark, 'condition_transactions')}/rejected"
+    return readers.read_transactions(spark, _path(data_dir, "conditions"), quarantine_path=rejected)
 
 
 def sample_condition_rows(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 0) -> DataFrame:
@@ -242,6 +243,34 @@ def encounter_class_pair_rules(spark: SparkSession, data_dir: str, min_count: in
     return rl.pair_rules_by_group(items, min_count, ["encounter_class"])
 
 
+def code_pair_rules_by_age_band(
+    spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT, band_starts: tuple[int, ...] = (0, 18, 40, 65)
+) -> DataFrame:
+    """Pair rules mined separately for each age band in which patients first had the conditions.
+
+    A code belongs to the band of the patient's age at its first onset, so one
+    patient has a basket in each band with a first onset. ``band_starts`` are the
+    youngest ages of the bands. Patients missing from the patients table and
+    onsets before the first band or before birth are left out.
+    """
+    onsets = (
+        readers.read_conditions(spark, _path(data_dir, "conditions"))
+        .where(F.col("patient").isNotNull() & F.col("code").isNotNull())
+        .groupBy("patient", F.col("code").alias("item")).agg(F.min("start").alias("onset"))
+    )
+    born = readers.read_table(spark, _path(data_dir, "patients"), readers.PATIENTS_SCHEMA).select("patient_id", "birthdate")
+    month_day = lambda day: F.month(day) * 100 + F.dayofmonth(day)
+    age = F.year("onset") - F.year("birthdate") - (month_day("onset") < month_day("birthdate")).cast("int")
+    names = [f"{a}-{b - 1}" for a, b in zip(band_starts, band_starts[1:])] + [f"{band_starts[-1]}+"]
+    band = F.coalesce(*[F.when(F.col("age") >= a, F.lit(name)) for a, name in reversed(list(zip(band_starts, names)))])
+    items = (
+        onsets.join(born, onsets["patient"] == born["patient_id"]).where("onset >= birthdate")
+        .withColumn("age", age).withColumn("age_band", band).where("age_band IS NOT NULL")
+        .select(F.struct("patient", "age_band").alias("basket_id"), "item", "age_band")
+    )
+    return rl.pair_rules_by_group(cut_lineage(items), min_count, ["age_band"])
+
+
 def condition_onset_order(spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT) -> DataFrame:
     """For each frequent code pair ``a < b``: patients whose first onset of ``a`` came before, after,
     or on the same day as their first onset of ``b``, to tell co-occurrence from progression.
@@ -376,6 +405,31 @@ def triple_rules_job(
     return _rules_job(spark, _items(spark, data_dir), 3, min_count, min_std_lift, out)
 
 
+def rules_from_file_job(
+    spark: SparkSession,
+    path: str,
+    min_count: int = MIN_COUNT,
+    min_std_lift: float = MIN_STD_LIFT,
+    out_root: str | None = None,
+) -> DataFrame:
+    """Whole rule job on a headerless comma-separated file of condition records.
+
+    Fields are read by position: the patient is the third and the code the fifth
+    of six. Records without a patient or code go to ``rejected`` under the
+    output folder. Writes the ten most frequent pairs and triples and the strong
+    pair and triple rules, and returns those rules, read back.
+    """
+    out = _out(spark, out_root, "rules_from_file_job")
+    tx = readers.read_transactions(spark, path, fmt="csv", quarantine_path=f"{out}/rejected")
+    items = cut_lineage(its.basket_items(tx))
+    levels = its.Levels(items, min_count)
+    write_top_itemsets(its.top_itemsets(levels.f2, 10), f"{out}/top_10_pairs")
+    write_top_itemsets(its.top_itemsets(levels.f3, 10), f"{out}/top_10_triples")
+    rules = rl.pair_rules(items, min_count, levels=levels).unionByName(rl.triple_rules(items, min_count, levels=levels))
+    folder = write_rules(rules.where(F.col("std_lift_compat") > F.lit(min_std_lift)), out, prefix="association_rules")
+    return spark.read.parquet(folder).select(*RULE_COLUMNS)
+
+
 def sample_pair_rules_run(
     spark: SparkSession,
     data_dir: str,

@@ -60,9 +60,19 @@ def post_corpus(spark: SparkSession, data_dir: str, k: int = 9, store: str | Non
 # --- reading and cleaning ----------------------------------------------------
 
 
-def post_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(doc_id, text)`` for every collected row, repeats and null texts kept."""
-    return readers.read_documents(spark, _path(data_dir, "news_posts"))
+def post_documents(
+    spark: SparkSession, data_dir: str, records: str | None = None, quarantine_path: str | None = None
+) -> DataFrame:
+    """``(doc_id, text)`` for every collected row, repeats and null texts kept.
+
+    ``records`` names a file of JSON lines to read instead of the stored posts.
+    Its unreadable lines go to ``quarantine_path``, by default a new folder under
+    the shared root.
+    """
+    if records is None:
+        return readers.read_documents(spark, _path(data_dir, "news_posts"))
+    rejected = quarantine_path or f"{scratch_folder(spark, 'post_documents')}/rejected"
+    return readers.read_documents(spark, records, fmt="json", quarantine_path=rejected)
 
 
 def deduplicated_posts(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
@@ -136,29 +146,32 @@ def lsh_candidate_posts_min_key(spark: SparkSession, data_dir: str, rows: int =
     return sim.candidate_doc_pairs(corpus, sim.set_signatures(corpus), rows, bands, band_key="min")
 
 
-def ranked_candidate_posts(
-    spark: SparkSession, data_dir: str, rows: int = ROWS, bands: int = BANDS, num_hashes: int = sim.NUM_HASHES
-) -> DataFrame:
-    """Candidate pairs scored by signature agreement and ranked best first.
-
-    ``similarity = matches / 143``; ``similarity_compat = matches / (286 - matches)``
-    is an older agreement score kept for comparison; both rank pairs alike.
-    """
-    corpus = post_corpus(spark, data_dir)
-    set_sigs = sim.set_signatures(corpus)
+def _ranked_pairs(corpus: sim.Corpus, set_sigs: DataFrame, rows: int, bands: int) -> DataFrame:
     scored = sim.signature_agreement(sim.lsh_set_pairs(set_sigs, rows, bands), set_sigs).select("set_a", "set_b", "matches")
-    pairs = sim.expand_pairs(corpus, scored, {"matches": F.lit(num_hashes).cast("int")})
+    pairs = sim.expand_pairs(corpus, scored, {"matches": F.lit(sim.NUM_HASHES).cast("int")})
     m = F.col("matches")
     out = pairs.select(
         "doc_a",
         "doc_b",
         "matches",
-        (m / F.lit(num_hashes)).alias("similarity"),
-        (m / (F.lit(2 * num_hashes) - m)).alias("similarity_compat"),
+        (m / F.lit(sim.NUM_HASHES)).alias("similarity"),
+        (m / (F.lit(2 * sim.NUM_HASHES) - m)).alias("similarity_compat"),
     )
     return global_rank(out, [F.col("similarity").desc(), F.col("doc_a").asc(), F.col("doc_b").asc()])
 
 
+def ranked_candidate_posts(
+    spark: SparkSession, data_dir: str, rows: int = ROWS, bands: int = BANDS
+) -> DataFrame:
+    """Candidate pairs scored by signature agreement and ranked best first.
+
+    ``similarity = matches / 143``; ``similarity_compat = matches / (286 - matches)``
+    is an older agreement score kept for comparison; both rank pairs alike.
+    """
+    corpus = post_corpus(spark, data_dir)
+    return _ranked_pairs(corpus, sim.set_signatures(corpus), rows, bands)
+
+
 def candidate_post_jaccard(spark: SparkSession, data_dir: str, rows: int = ROWS, bands: int = BANDS) -> DataFrame:
     """Every LSH candidate pair with its exact Jaccard similarity."""
     corpus = post_corpus(spark, data_dir)
@@ -300,6 +313,31 @@ def dedup_representatives(
     return write_table(result, target)
 
 
+def story_spread(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
+    """One row per story that several posts carry: its origin, time span, posts, outlets and reposts.
+
+    A story is a cluster of near copies, named by its smallest post id. Its origin
+    is the post created first, ties by id.
+    """
+    posts = latest_posts(spark, data_dir).select("tweet_id", "created_at", "outlet", "retweet_count")
+    clusters = _clusters(post_corpus(spark, data_dir), threshold).select(F.col("doc_id").alias("tweet_id"), "cluster_id")
+    return (
+        posts.join(clusters, "tweet_id")
+        .groupBy(F.col("cluster_id").alias("story_id"))
+        .agg(
+            F.min(F.struct("created_at", "tweet_id", "outlet")).alias("origin"),
+            F.max("created_at").alias("last_at"),
+            F.count(F.lit(1)).alias("n_posts"),
+            F.countDistinct("outlet").alias("n_outlets"),
+            F.sum("retweet_count").alias("retweets"),
+        )
+        .select(
+            "story_id", F.col("origin.tweet_id").alias("origin_id"), F.col("origin.outlet").alias("origin_outlet"),
+            F.col("origin.created_at").alias("first_at"), "last_at", "n_posts", "n_outlets", "retweets",
+        )
+    )
+
+
 def outlet_copy_share(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
     """Per outlet: its posts, how many nearly copy an earlier post of another outlet, and the share.
 
@@ -402,14 +440,4 @@ def similar_pairs_job(
     corpus = post_corpus(spark, data_dir)
     set_sigs = sim.set_signatures(corpus)
     write_table(sim.doc_signatures(corpus, set_sigs), f"{out}/signatures")
-    scored = sim.signature_agreement(sim.lsh_set_pairs(set_sigs, rows, bands), set_sigs).select("set_a", "set_b", "matches")
-    pairs = sim.expand_pairs(corpus, scored, {"matches": F.lit(sim.NUM_HASHES).cast("int")})
-    m = F.col("matches")
-    out_df = pairs.select(
-        "doc_a",
-        "doc_b",
-        "matches",
-        (m / F.lit(sim.NUM_HASHES)).alias("similarity"),
-        (m / (F.lit(2 * sim.NUM_HASHES) - m)).alias("similarity_compat"),
-    )
-    return global_rank(out_df, [F.col("similarity").desc(), F.col("doc_a").asc(), F.col("doc_b").asc()])
+    return _ranked_pairs(corpus, set_sigs, rows, bands)

@@ -193,3 +193,15 @@ FIRST_COLLECTED_POSTS_SQL = (
 
 # LSH candidate pairs whose exact Jaccard is above the threshold.
 VERIFIED_CANDIDATE_POSTS_SQL = APPROX_SIMILAR_POSTS_SQL
+
+# Stories: connected components of near copies, each with its first post, time span and reach.
+STORY_SPREAD_SQL = (
+    _SIGNATURES.replace("WITH ", "WITH RECURSIVE ", 1)
+    + """, edges AS MATERIALIZED (SELECT doc_a AS x, doc_b AS y FROM true_pairs UNION ALL SELECT doc_b, doc_a FROM true_pairs),
+reach AS (SELECT x, y FROM edges UNION SELECT r.x, e.y FROM reach r JOIN edges e ON e.x = r.y),
+story AS (SELECT x AS tweet_id, min(y) AS story_id FROM reach GROUP BY x)
+SELECT story_id, arg_min(tweet_id, (created_at, tweet_id)) AS origin_id, arg_min(outlet, (created_at, tweet_id)) AS origin_outlet,
+       min(created_at) AS first_at, max(created_at) AS last_at, count(*)::BIGINT AS n_posts,
+       count(DISTINCT outlet)::BIGINT AS n_outlets, sum(retweet_count)::BIGINT AS retweets
+FROM story JOIN posts USING (tweet_id) GROUP BY story_id"""
+)

@@ -111,8 +111,9 @@ def read_transactions(
     and takes the fields by position (0-based ``basket_col`` and ``item_col``,
     by default 2 and 4). Values are kept exactly as stored (no trimming or case
     change), and repeated rows are kept. Rows with a null basket or item, and
-    CSV lines with too few fields, are left out of the result and, when
-    ``quarantine_path`` is given, appended there as they were read.
+    CSV lines that have an empty one or not six fields, are left out of the result
+    and, when ``quarantine_path`` is given, appended there as they were read. Other
+    fields may be empty. Quotes inside a quoted CSV field are doubled.
     """
     if fmt == "parquet":
         raw = read_conditions(spark, path)
@@ -130,21 +131,17 @@ def read_transactions(
         raw = (
             spark.read.schema(schema)
             .option("header", "false")
+            .option("escape", '"')
             .option("mode", "PERMISSIVE")
             .option("columnNameOfCorruptRecord", _CORRUPT)
             .csv(path)
         )
-        # A short line leaves its trailing fields null; the last field is
-        # required so that short lines are caught even when key fields exist.
-        good = (
-            F.col(f"f{bpos}").isNotNull()
-            & F.col(f"f{ipos}").isNotNull()
-            & F.col(_CORRUPT).isNull()
-            & F.col("f5").isNotNull()
-        )
+        # A line with another number of fields than the schema is marked as corrupt.
+        filled = lambda pos: F.coalesce(F.col(f"f{pos}"), F.lit("")) != ""
+        good = filled(bpos) & filled(ipos) & F.col(_CORRUPT).isNull()
         if quarantine_path:
             bad = raw.where(~good).select(
-                F.coalesce(F.col(_CORRUPT), F.concat_ws(",", *[F.col(f"f{j}") for j in range(6)])).alias("value")
+                F.coalesce(F.col(_CORRUPT), F.to_csv(F.struct(*[F.col(f"f{j}") for j in range(6)]))).alias("value")
             )
             bad.write.mode("append").text(quarantine_path)
         return raw.where(good).select(F.col(f"f{bpos}").alias("basket_id"), F.col(f"f{ipos}").alias("item"))
@@ -162,9 +159,10 @@ def read_documents(
     """Project (doc_id bigint, text string) documents.
 
     ``fmt="parquet"`` reads the news posts table. ``fmt="json"`` reads one JSON
-    record per line with a fixed schema; other keys are ignored. Records are
-    parsed as data, never evaluated. A line that does not parse is left out
-    and, when ``quarantine_path`` is given, appended there as raw text. Null and
+    record per line with a fixed schema; other keys are ignored, and ids may be
+    numbers or quoted numbers. Records are parsed as data, never evaluated. A line
+    that does not parse or has no whole number as its id is left out and, when
+    ``quarantine_path`` is given, appended there as text. Null and
     empty texts are kept; repeated rows are kept.
     """
     if fmt == "parquet":
@@ -174,7 +172,7 @@ def read_documents(
     if fmt == "json":
         schema = T.StructType(
             [
-                T.StructField(id_field, T.LongType()),
+                T.StructField(id_field, T.StringType()),
                 T.StructField(text_field, T.StringType()),
                 T.StructField(_CORRUPT, T.StringType()),
             ]
@@ -185,12 +183,13 @@ def read_documents(
             .option("columnNameOfCorruptRecord", _CORRUPT)
             .json(path)
         )
-        good = F.col(_CORRUPT).isNull() & F.col(id_field).isNotNull()
+        doc_id = F.col(id_field).try_cast("long")
+        good = F.col(_CORRUPT).isNull() & doc_id.isNotNull()
         if quarantine_path:
             raw.where(~good).select(F.coalesce(F.col(_CORRUPT), F.to_json(F.struct(id_field, text_field))).alias("value")).write.mode(
                 "append"
             ).text(quarantine_path)
-        return raw.where(good).select(F.col(id_field).alias("doc_id"), F.col(text_field).alias("text"))
+        return raw.where(good).select(doc_id.alias("doc_id"), F.col(text_field).alias("text"))
     raise ValueError(f"unsupported format {fmt!r}")
 
 

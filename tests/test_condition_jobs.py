@@ -4,6 +4,7 @@ import pytest
 
 from tandem.plans import condition_sql as S
 from tandem.plans import conditions as C
+from tandem.storage import scratch_folder
 
 from duck_helpers import assert_same, duck
 
@@ -43,6 +44,11 @@ CASES = [
     ("encounter", lambda s, d: C.encounter_code_pair_rules(s, d, 10), S.ENCOUNTER_CODE_PAIR_RULES_SQL.replace("{min_count}", "10")),
     ("gender", lambda s, d: C.code_pair_rules_by_gender(s, d, 20), S.CODE_PAIR_RULES_BY_GENDER_SQL.replace("{min_count}", "20")),
     ("category", lambda s, d: C.category_pair_rules(s, d, P["min_count"]), S.CATEGORY_PAIR_RULES_SQL),
+    (
+        "age_band",
+        lambda s, d: C.code_pair_rules_by_age_band(s, d, 8),
+        S.CODE_PAIR_RULES_BY_AGE_BAND_SQL.replace("{min_count}", "8"),
+    ),
     (
         "encounter_class",
         lambda s, d: C.encounter_class_pair_rules(s, d, 3),
@@ -62,6 +68,14 @@ CASES = [
 ]
 
 
+def test_rules_from_a_file(spark, sf001, con):
+    path = f"{scratch_folder(spark, 'test_condition_file')}/conditions.csv"
+    spark.read.parquet(f"{sf001}/conditions.parquet").write.csv(path, escape='"')
+    got = C.rules_from_file_job(spark, path, P["min_count"])
+    assert got.count() > 0
+    assert_same(got, con, S.PAIR_AND_TRIPLE_RULES_JOB_SQL.format(**P))
+
+
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, sf001, con, name, job, sql):
     assert_same(job(spark, sf001), con, sql.format(**P))
@@ -73,4 +87,5 @@ def test_thresholds_leave_work_to_check(spark, sf001):
     assert C.strong_code_rules_compat(spark, sf001, P["min_count"]).count() > 0
     assert C.category_pair_rules(spark, sf001, P["min_count"]).count() > 0
     assert C.encounter_class_pair_rules(spark, sf001, 3).count() > 0
+    assert C.code_pair_rules_by_age_band(spark, sf001, 8).count() > 0
     assert C.condition_onset_order(spark, sf001, P["min_count"]).count() > 0

@@ -34,6 +34,7 @@ CASES = [
     ("top_similar", N.top_similar_posts, S.TOP_SIMILAR_POSTS_SQL),
     ("similar_posts", N.similar_posts, S.SIMILAR_POSTS_SQL),
     ("outlet_share", N.outlet_copy_share, S.OUTLET_COPY_SHARE_SQL),
+    ("story_spread", N.story_spread, S.STORY_SPREAD_SQL),
     ("outlet_pairs", N.outlet_pair_copy_counts, S.OUTLET_PAIR_COPY_COUNTS_SQL),
 ]
 

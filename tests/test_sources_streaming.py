@@ -35,12 +35,13 @@ def test_csv_transactions_with_quarantine(spark):
         "2020-01-02,,p2,e3,10,Flu",
         "2020-01-03,,p2,e3,10,Flu",  # a repeated record is kept as read
         "2020-01-04,,p3,e4",  # a short line
+        '2020-01-04,,p4,e4,"1""0",',  # an empty last field does no harm
         "2020-01-05,,,e5,30,Gout",  # no patient
     ]
     with open(f"{_local(root)}/in.csv", "w") as fh:
         fh.write("\n".join(lines) + "\n")
     tx = readers.read_transactions(spark, f"{root}/in.csv", fmt="csv", quarantine_path=f"{root}/bad")
-    assert sorted(tuple(r) for r in tx.collect()) == [("p1", "10"), ("p1", "2"), ("p2", "10"), ("p2", "10")]
+    assert sorted(tuple(r) for r in tx.collect()) == [("p1", "10"), ("p1", "2"), ("p2", "10"), ("p2", "10"), ("p4", '1"0')]
     bad = sorted(r.value for r in spark.read.text(f"{root}/bad").collect())
     assert len(bad) == 2 and any("p3" in b for b in bad)
 
@@ -54,12 +55,14 @@ def test_json_documents_with_quarantine(spark):
         '{"tweet_id": 3, "text": None}',  # a Python literal, not JSON
         "not a record at all",
         '{"tweet_id": 4}',
+        '{"tweet_id": "5", "text": "quoted id"}',
+        '{"tweet_id": "five", "text": "no number"}',
     ]
     with open(f"{_local(root)}/in.json", "w") as fh:
         fh.write("\n".join(lines) + "\n")
     docs = readers.read_documents(spark, f"{root}/in.json", fmt="json", quarantine_path=f"{root}/bad")
-    assert sorted(tuple(r) for r in docs.collect()) == [(1, "hello world again"), (2, "single quotes are read"), (4, None)]
-    assert spark.read.text(f"{root}/bad").count() == 2
+    assert sorted(tuple(r) for r in docs.collect()) == [(1, "hello world again"), (2, "single quotes are read"), (4, None), (5, "quoted id")]
+    assert spark.read.text(f"{root}/bad").count() == 3
 
 
 @pytest.fixture(scope="module")
@@ -134,6 +137,20 @@ def test_global_rank_and_top_n(spark):
     assert top_n(df, 0, order).count() == 0
 
 
+def test_global_rank_keeps_every_row_over_many_partitions(spark):
+    n = 200_000
+    df = spark.range(n).select("id", F.pmod(F.xxhash64("id"), F.lit(1000)).alias("score"), F.sha2(F.col("id").cast("string"), 512).alias("more"))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    try:
+        ranked = global_rank(df.repartition(7), [F.col("score").desc(), F.col("id").asc()]).toPandas()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    ranked = ranked.sort_values("rank")
+    assert ranked["rank"].tolist() == list(range(1, n + 1))
+    assert ranked.equals(ranked.sort_values(["score", "id"], ascending=[False, True]))
+    assert ranked["more"].nunique() == n
+
+
 def _condition_rows(rng, patients=30, codes=12):
     rows = []
     for p in range(patients):
