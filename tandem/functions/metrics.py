@@ -13,7 +13,7 @@ whole-stage code generation. Divisions that can meet a zero divisor use
   lift rescaled into [0, 1] between its smallest and largest possible values
   given the marginal counts. In counts: ``(n_xy - lo) / (min(n_x, n_y) - lo)``
   with ``lo = max(n_x + n_y - N, 1)``.
-* ``std_lift_compat``: a widespread variant that feeds the antecedent's count
+* ``std_lift_compat``: a variant that feeds the antecedent's count
   where a probability belongs: ``(m - n_xy) / (m - 1)`` with
   ``m = max(n_x + n_y / N - 1, 1 / N)``. It tracks ``1 - confidence``, so a
   cut-off on it keeps the weaker rules; it is offered for comparison with

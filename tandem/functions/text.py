@@ -34,7 +34,7 @@ def shingle_array(text: Column, k: int = 9, compat: bool = False) -> Column:
 
     With ``compat=True`` the cleaned text's first ``k - 1`` code points are added as
     one more element when the text has at least ``k - 1`` code points. That extra
-    element reproduces the shingle sets of a widely used split-based shingler.
+    element reproduces the shingle sets of a split-based shingler.
     """
     if k < 1:
         raise ValueError("k must be positive")

@@ -178,12 +178,12 @@ def candidate_post_jaccard(spark: SparkSession, data_dir: str, rows: int = ROWS,
     return sim.candidate_jaccard(corpus, sim.set_signatures(corpus), rows, bands)
 
 
-def approx_similar_posts(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
+def approx_similar_posts(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD, store: str | None = None) -> DataFrame:
     """Truly similar post pairs found through LSH: ``(doc_a, doc_b, jaccard)``.
 
     Every returned pair is verified exactly; pairs LSH misses are not returned.
     """
-    corpus = post_corpus(spark, data_dir)
+    corpus = post_corpus(spark, data_dir, store=store)
     verified = sim.verified_set_pairs(corpus, sim.set_signatures(corpus), threshold)
     return sim.expand_pairs(corpus, verified, {"jaccard": F.lit(1.0)})
 
@@ -198,26 +198,28 @@ def _probes(spark: SparkSession, data_dir: str, probes: DataFrame | list[int] |
 
 
 def similar_posts(
-    spark: SparkSession, data_dir: str, probes: DataFrame | list[int] | None = None, threshold: float = THRESHOLD
+    spark: SparkSession, data_dir: str, probes: DataFrame | list[int] | None = None, threshold: float = THRESHOLD,
+    store: str | None = None,
 ) -> DataFrame:
     """For each probe post, the other posts LSH proposes whose exact Jaccard exceeds ``threshold``.
 
     Probes default to the 20 smallest post ids. The relation is symmetric.
     """
-    corpus = post_corpus(spark, data_dir)
+    corpus = post_corpus(spark, data_dir, store=store)
     verified = sim.verified_set_pairs(corpus, sim.set_signatures(corpus), threshold)
     return sim.similar_to_probes(corpus, verified, _probes(spark, data_dir, probes))
 
 
 def article_lookup_job(
-    spark: SparkSession, data_dir: str, probes: DataFrame | list[int] | None = None, threshold: float = THRESHOLD
+    spark: SparkSession, data_dir: str, probes: DataFrame | list[int] | None = None, threshold: float = THRESHOLD,
+    store: str | None = None,
 ) -> DataFrame:
     """Lookup job: for each probe post, the LSH-proposed posts whose exact Jaccard exceeds ``threshold``.
 
     Probes default to the 20 smallest post ids; absent probes, or probes
     without candidates, give no rows.
     """
-    return similar_posts(spark, data_dir, probes, threshold)
+    return similar_posts(spark, data_dir, probes, threshold, store)
 
 
 def top_similar_posts(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -239,9 +241,9 @@ def true_similar_posts(spark: SparkSession, data_dir: str, threshold: float = TH
     )
 
 
-def lsh_error_rates(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
+def lsh_error_rates(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD, store: str | None = None) -> DataFrame:
     """LSH false positives and misses against exact similarity, over all posts."""
-    corpus = post_corpus(spark, data_dir)
+    corpus = post_corpus(spark, data_dir, store=store)
     candidates = sim.lsh_set_pairs(sim.set_signatures(corpus))
     return error_rates(corpus, candidates, similar_set_pairs(corpus, threshold), threshold)
 

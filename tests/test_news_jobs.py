@@ -2,9 +2,10 @@
 
 import pytest
 
-from duck_helpers import assert_same, duck
+from duck_helpers import assert_same, duck, rows_of
 from tandem.plans import news as N
 from tandem.plans import news_sql as S
+from tandem.storage import scratch_folder
 
 P = {"threshold": 0.85, "rows": 13, "bands": 11, "k": 5}
 
@@ -49,3 +50,12 @@ def test_outlet_pairs_add_up_to_outlet_shares(spark, sf001):
     pairs = N.outlet_pair_copy_counts(spark, sf001).groupBy("copier_outlet").sum("copies").collect()
     per_outlet = {r.outlet: r.copies for r in N.outlet_copy_share(spark, sf001).collect()}
     assert pairs and all(r[1] >= per_outlet[r.copier_outlet] > 0 for r in pairs)
+
+
+def test_jobs_share_a_store(spark, sf0001):
+    store = scratch_folder(spark, "test_store")
+    first = rows_of(N.approx_similar_posts(spark, sf0001, store=store))
+    assert first
+    # The posts are not read again: a folder without tables does as well.
+    assert rows_of(N.approx_similar_posts(spark, f"{sf0001}/absent", store=store)) == first
+    assert rows_of(N.lsh_error_rates(spark, f"{sf0001}/absent", store=store)) == rows_of(N.lsh_error_rates(spark, sf0001))
