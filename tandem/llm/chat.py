@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
-_TURN = re.compile(r"<\|im_start\|>([^\n]*)\n(.*?)<\|im_end\|>\n", re.DOTALL)
+_ESCAPED = re.compile(r"([<\[\\])\\")
 
 EVENT_KINDS = ("message", "delta", "edit", "regenerate")
 RENDERED = "conv_id string, formatted string, loss array<struct<start:long,end:long>>"
@@ -39,7 +39,7 @@ def escape(text: str) -> str:
 
 
 def unescape(text: str) -> str:
-    return re.sub(r"([<\[])\\|\\(\\)", lambda m: m[1] or m[2], text)
+    return _ESCAPED.sub(r"\1", text) if "\\" in text else text
 
 
 def _escape_role(role: str) -> str:
@@ -90,7 +90,8 @@ def render(turns: list[tuple[str, str]], learned_role: str = "assistant") -> tup
 
 def read_back(formatted: str) -> list[tuple[str, str]]:
     """The ``(role, text)`` turns of a formatted conversation."""
-    return [(_unescape_role(role), unescape(text)) for role, text in _TURN.findall(formatted)]
+    turns = (turn[len(TURN_START) :].partition("\n") for turn in formatted.split(TURN_END)[:-1])
+    return [(_unescape_role(role), unescape(text)) for role, _, text in turns]
 
 
 def format_conversations(events: DataFrame, learned_role: str = "assistant") -> DataFrame:
