@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import duckdb
+import pytest
 
 TABLES = ["conditions", "patients", "encounters", "condition_codes", "news_posts", "news_outlets"]
 
@@ -43,3 +44,11 @@ def assert_same(df, con, sql):
     want = duck_rows(con, sql)
     assert len(got) == len(want), (len(got), len(want))
     assert got == want
+
+
+def assert_close(df, con, sql):
+    """Like ``assert_same``, for sums of fractions, whose last digits depend on the order of the rows."""
+    split = lambda row: (repr([v for v in row if not isinstance(v, float)]), [v for v in row if isinstance(v, float)])
+    got, want = (sorted(map(split, rows)) for rows in (rows_of(df), duck_rows(con, sql)))
+    assert [k for k, _ in got] == [k for k, _ in want]
+    assert all(x == pytest.approx(y, rel=1e-9) for (_, x), (_, y) in zip(got, want))
