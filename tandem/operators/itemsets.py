@@ -236,12 +236,12 @@ def _drop_each(items: Column) -> Column:
 def frequent_itemsets(items: DataFrame, min_count: int, max_size: int | None = None) -> DataFrame:
     """All frequent itemsets, level by level: ``(items array, size, support)``.
 
-    Level k+1 extends each basket's frequent k-sets with a larger frequent item
-    of the same basket (a join on ``basket_id``), keeps only extensions whose
-    every k-subset is frequent (candidate pruning, a join against level k),
-    and counts. Each level's tables are checkpointed, so the plan stays flat
-    and a lost executor never replays earlier levels. Mining stops at the
-    first empty level or at ``max_size``.
+    Candidates of size k+1 come from the small table of frequent k-sets: two that
+    differ in their last item alone are merged, and every k-subset has to be
+    frequent. The baskets are then joined once per level, to extend each
+    basket's frequent k-sets by an item of the same basket. Each level's tables
+    are checkpointed, so the plan stays flat and a lost executor never replays
+    earlier levels. Mining stops at the first empty level or at ``max_size``.
     """
     f1 = frequent_items(items, min_count)
     held = items.join(f1.select("item"), "item", "left_semi").select("basket_id", "item")
@@ -262,8 +262,11 @@ def frequent_itemsets(items: DataFrame, min_count: int, max_size: int | None = N
             )
         )
         if size > 2:
-            # Keep extensions whose every (size-1)-subset is a frequent itemset.
-            candidates = extended.select("items").distinct()
+            split = level.select(F.slice("items", 1, size - 2).alias("head"), F.element_at("items", -1).alias("last"))
+            candidates = (
+                split.join(split.withColumnRenamed("last", "next"), "head").where(F.col("last") < F.col("next"))
+                .select(F.concat("head", F.array("last", "next")).alias("items"))
+            )
             subsets = candidates.select("items", F.explode(_drop_each(F.col("items"))).alias("subset"))
             good = (
                 subsets.join(level.select(F.col("items").alias("subset")), "subset", "left_semi")
@@ -273,11 +276,12 @@ def frequent_itemsets(items: DataFrame, min_count: int, max_size: int | None = N
                 .select("items")
             )
             extended = extended.join(good, "items", "left_semi")
+        extended = cut_lineage(extended)
         counted = extended.groupBy("items").agg(F.count(F.lit(1)).alias("support")).where(
             F.col("support") > F.lit(min_count)
         )
         level = cut_lineage(counted)
-        occurrences = cut_lineage(extended.join(level.select("items"), "items", "left_semi"))
+        occurrences = extended.join(level.select("items"), "items", "left_semi")
         levels.append(level)
     result = levels[0]
     for lv in levels[1:]:

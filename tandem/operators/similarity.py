@@ -249,6 +249,16 @@ def lsh_set_pairs(set_sigs: DataFrame, rows: int = ROWS, bands: int = BANDS, ban
     )
 
 
+def lsh_pairs_of(set_sigs: DataFrame, chosen: DataFrame, rows: int = ROWS, bands: int = BANDS) -> DataFrame:
+    """Candidate pairs ``(set_a, set_b)`` with one of the ``chosen`` sets (``set_id``) on either side."""
+    buckets = band_buckets(set_sigs, rows, bands, "set_id")
+    mine = buckets.join(chosen, "set_id", "left_semi").withColumnRenamed("set_id", "mine")
+    return (
+        buckets.join(mine, ["band", "bucket"]).where(F.col("set_id") != F.col("mine"))
+        .select(F.least("set_id", "mine").alias("set_a"), F.greatest("set_id", "mine").alias("set_b")).distinct()
+    )
+
+
 def expand_pairs(corpus: Corpus, set_pairs: DataFrame, within: dict[str, Column]) -> DataFrame:
     """Document pairs ``(doc_a, doc_b, ...)`` from set pairs, ``doc_a < doc_b``.
 

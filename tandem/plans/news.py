@@ -20,7 +20,7 @@ from tandem.operators.quality import DEFAULT_CONFIGS, banding_sweep, error_rates
 from tandem.operators.ranking import global_rank
 from tandem.sources import readers
 from tandem.sources.writers import write_table
-from tandem.storage import scratch_folder
+from tandem.storage import scratch_folder, stored
 
 THRESHOLD = sim.THRESHOLD
 ROWS = sim.ROWS
@@ -190,7 +190,7 @@ def approx_similar_posts(spark: SparkSession, data_dir: str, threshold: float =
 
 def _probes(spark: SparkSession, data_dir: str, probes: DataFrame | list[int] | None, n: int = 20) -> DataFrame:
     if probes is None:
-        ids = latest_posts(spark, data_dir).select("tweet_id").orderBy("tweet_id").limit(n)
+        ids = readers.read_news_posts(spark, _path(data_dir, "news_posts")).select("tweet_id").distinct().orderBy("tweet_id").limit(n)
         return ids.select(F.col("tweet_id").alias("probe_id"))
     if isinstance(probes, DataFrame):
         return probes.select(F.col(probes.columns[0]).cast("long").alias("probe_id"))
@@ -199,27 +199,30 @@ def _probes(spark: SparkSession, data_dir: str, probes: DataFrame | list[int] |
 
 def similar_posts(
     spark: SparkSession, data_dir: str, probes: DataFrame | list[int] | None = None, threshold: float = THRESHOLD,
-    store: str | None = None,
+    store: str | None = None, rows: int = ROWS, bands: int = BANDS,
 ) -> DataFrame:
     """For each probe post, the other posts LSH proposes whose exact Jaccard exceeds ``threshold``.
 
-    Probes default to the 20 smallest post ids. The relation is symmetric.
+    Probes default to the 20 smallest post ids. The relation is symmetric. Only
+    candidates of the probes are looked up and verified.
     """
     corpus = post_corpus(spark, data_dir, store=store)
-    verified = sim.verified_set_pairs(corpus, sim.set_signatures(corpus), threshold)
-    return sim.similar_to_probes(corpus, verified, _probes(spark, data_dir, probes))
+    asked = _probes(spark, data_dir, probes)
+    sets = corpus.members.join(asked, F.col("doc_id") == F.col("probe_id"), "left_semi").select("set_id")
+    near = sim.set_jaccard(corpus, sim.lsh_pairs_of(sim.set_signatures(corpus), sets, rows, bands))
+    return sim.similar_to_probes(corpus, near.where(F.col("jaccard") > threshold).select("set_a", "set_b", "jaccard"), asked)
 
 
 def article_lookup_job(
     spark: SparkSession, data_dir: str, probes: DataFrame | list[int] | None = None, threshold: float = THRESHOLD,
-    store: str | None = None,
+    store: str | None = None, rows: int = ROWS, bands: int = BANDS,
 ) -> DataFrame:
     """Lookup job: for each probe post, the LSH-proposed posts whose exact Jaccard exceeds ``threshold``.
 
     Probes default to the 20 smallest post ids; absent probes, or probes
     without candidates, give no rows.
     """
-    return similar_posts(spark, data_dir, probes, threshold, store)
+    return similar_posts(spark, data_dir, probes, threshold, store, rows, bands)
 
 
 def top_similar_posts(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -241,10 +244,12 @@ def true_similar_posts(spark: SparkSession, data_dir: str, threshold: float = TH
     )
 
 
-def lsh_error_rates(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD, store: str | None = None) -> DataFrame:
+def lsh_error_rates(
+    spark: SparkSession, data_dir: str, threshold: float = THRESHOLD, store: str | None = None, rows: int = ROWS, bands: int = BANDS
+) -> DataFrame:
     """LSH false positives and misses against exact similarity, over all posts."""
     corpus = post_corpus(spark, data_dir, store=store)
-    candidates = sim.lsh_set_pairs(sim.set_signatures(corpus))
+    candidates = sim.lsh_set_pairs(sim.set_signatures(corpus), rows, bands)
     return error_rates(corpus, candidates, similar_set_pairs(corpus, threshold), threshold)
 
 
@@ -443,3 +448,38 @@ def similar_pairs_job(
     set_sigs = sim.set_signatures(corpus)
     write_table(sim.doc_signatures(corpus, set_sigs), f"{out}/signatures")
     return _ranked_pairs(corpus, set_sigs, rows, bands)
+
+
+def similarity_run_from_file(
+    spark: SparkSession, path: str, rows: int = ROWS, bands: int = BANDS, threshold: float = THRESHOLD,
+    probes: list[int] | None = None, out_root: str | None = None,
+) -> DataFrame:
+    """Whole similarity run on a file of posts, one JSON record per line: ``(doc_a, doc_b, jaccard, is_candidate, is_similar)``.
+
+    Returns the pairs that LSH proposes or that are truly similar. Posts are
+    shingled and signed once; all later steps read what was stored. Written under
+    the output folder: ``rejected`` (unreadable lines), ``corpus``, ``signatures``,
+    ``candidates`` (ranked by signature agreement), ``lookup`` (similar candidates
+    of the posts in ``probes``, by default of the 20 smallest ids) and ``error_rates``.
+    """
+    out = out_root.rstrip("/") if out_root else scratch_folder(spark, "similarity_run")
+    posts = readers.read_documents(spark, path, fmt="json", quarantine_path=f"{out}/rejected", time_field="collected_at")
+    docs = sim.latest_rows(posts, "doc_id", "collected_at").select("doc_id", "text")
+    corpus = sim.save_corpus(sim.build_corpus(sim.shingle_documents(docs)), f"{out}/corpus")
+    signatures = write_table(sim.minhash_signatures(corpus.sets, "set_id"), f"{out}/signatures")
+    write_table(_ranked_pairs(corpus, signatures, rows, bands), f"{out}/candidates")
+    candidates = stored(sim.set_jaccard(corpus, sim.lsh_set_pairs(signatures, rows, bands)).select("set_a", "set_b", "jaccard"), "scored_candidates")
+    similar = stored(similar_set_pairs(corpus, threshold).select("set_a", "set_b", "jaccard"), "similar_sets")
+    if probes is None:
+        asked = posts.select(F.col("doc_id").alias("probe_id")).distinct().orderBy("probe_id").limit(20)
+    else:
+        asked = spark.createDataFrame([(int(p),) for p in probes], "probe_id long")
+    write_table(sim.similar_to_probes(corpus, candidates.where(F.col("jaccard") > threshold), asked), f"{out}/lookup")
+    write_table(error_rates(corpus, candidates, similar, threshold), f"{out}/error_rates")
+    flagged = (
+        candidates.withColumn("is_candidate", F.lit(True)).withColumn("is_similar", F.lit(False))
+        .unionByName(similar.withColumn("is_candidate", F.lit(False)).withColumn("is_similar", F.lit(True)))
+        .groupBy("set_a", "set_b")
+        .agg(F.max("jaccard").alias("jaccard"), F.max("is_candidate").alias("is_candidate"), F.max("is_similar").alias("is_similar"))
+    )
+    return sim.expand_pairs(corpus, flagged, {"jaccard": F.lit(1.0), "is_candidate": F.lit(True), "is_similar": F.lit(True)})

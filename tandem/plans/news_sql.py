@@ -205,3 +205,11 @@ SELECT story_id, arg_min(tweet_id, (created_at, tweet_id)) AS origin_id, arg_min
        count(DISTINCT outlet)::BIGINT AS n_outlets, sum(retweet_count)::BIGINT AS retweets
 FROM story JOIN posts USING (tweet_id) GROUP BY story_id"""
 )
+
+# Pairs that LSH proposes or that are truly similar, with what they are.
+SIMILARITY_RUN_SQL = (
+    _SIGNATURES
+    + """SELECT doc_a, doc_b, coalesce(c.n_common / (c.n_a + c.n_b - c.n_common), t.jaccard) AS jaccard,
+       c.n_a IS NOT NULL AS is_candidate, t.n_a IS NOT NULL AS is_similar
+FROM cand_j c FULL JOIN true_pairs t USING (doc_a, doc_b)"""
+)

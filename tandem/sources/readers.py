@@ -155,8 +155,9 @@ def read_documents(
     id_field: str = "tweet_id",
     text_field: str = "text",
     quarantine_path: str | None = None,
+    time_field: str | None = None,
 ) -> DataFrame:
-    """Project (doc_id bigint, text string) documents.
+    """Project (doc_id bigint, text string) documents; ``time_field`` of JSON records adds a timestamp column of that name.
 
     ``fmt="parquet"`` reads the news posts table. ``fmt="json"`` reads one JSON
     record per line with a fixed schema; other keys are ignored, and ids may be
@@ -174,6 +175,7 @@ def read_documents(
             [
                 T.StructField(id_field, T.StringType()),
                 T.StructField(text_field, T.StringType()),
+                *([T.StructField(time_field, T.TimestampType())] if time_field else []),
                 T.StructField(_CORRUPT, T.StringType()),
             ]
         )
@@ -189,7 +191,7 @@ def read_documents(
             raw.where(~good).select(F.coalesce(F.col(_CORRUPT), F.to_json(F.struct(id_field, text_field))).alias("value")).write.mode(
                 "append"
             ).text(quarantine_path)
-        return raw.where(good).select(doc_id.alias("doc_id"), F.col(text_field).alias("text"))
+        return raw.where(good).select(doc_id.alias("doc_id"), F.col(text_field).alias("text"), *([time_field] if time_field else []))
     raise ValueError(f"unsupported format {fmt!r}")
 
 

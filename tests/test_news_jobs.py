@@ -45,6 +45,19 @@ def test_matches_reference_sql(spark, sf001, con, name, job, sql):
     assert_same(job(spark, sf001), con, _sql(sql))
 
 
+def test_similarity_run_on_a_file(spark, sf0001):
+    con = duck(sf0001)
+    folder = scratch_folder(spark, "test_similarity_run")
+    posts = spark.read.parquet(f"{sf0001}/news_posts.parquet")
+    posts.withColumn("tweet_id", posts["tweet_id"].cast("string")).write.json(f"{folder}/posts")
+    spark.createDataFrame([("no record",)], "value string").write.mode("append").text(f"{folder}/posts")
+    assert_same(N.similarity_run_from_file(spark, f"{folder}/posts", out_root=f"{folder}/out"), con, _sql(S.SIMILARITY_RUN_SQL))
+    assert [r.value for r in spark.read.text(f"{folder}/out/rejected").collect()] == ["no record"]
+    assert_same(spark.read.parquet(f"{folder}/out/lookup"), con, _sql(S.SIMILAR_POSTS_SQL))
+    assert_same(spark.read.parquet(f"{folder}/out/error_rates"), con, _sql(S.LSH_ERROR_RATES_SQL))
+    assert_same(spark.read.parquet(f"{folder}/out/candidates"), con, _sql(S.RANKED_CANDIDATE_POSTS_SQL))
+
+
 def test_outlet_pairs_add_up_to_outlet_shares(spark, sf001):
     # A post may copy several outlets, so pair counts bound the per-outlet copies from above.
     pairs = N.outlet_pair_copy_counts(spark, sf001).groupBy("copier_outlet").sum("copies").collect()
