@@ -10,7 +10,7 @@ MinHash positions cut into 11 bands of 13 rows unless told otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tandem.operators import similarity as sim
@@ -18,6 +18,7 @@ from tandem.operators.exact import similar_set_pairs
 from tandem.operators.graph import connected_components
 from tandem.operators.quality import DEFAULT_CONFIGS, banding_sweep, error_rates
 from tandem.operators.ranking import global_rank
+from tandem.operators.skew import join_groups
 from tandem.sources import readers
 from tandem.sources.writers import write_table
 from tandem.storage import scratch_folder, stored
@@ -289,7 +290,8 @@ def _clusters(corpus: sim.Corpus, threshold: float) -> DataFrame:
     stats = docs.groupBy("component").agg(
         F.min("doc_id").alias("cluster_id"), F.count(F.lit(1)).alias("cluster_size")
     )
-    return docs.join(stats.where(F.col("cluster_size") >= 2), "component").select("doc_id", "cluster_id", "cluster_size")
+    clusters = stats.where(F.col("cluster_size") >= 2)
+    return join_groups(docs, clusters, "component", "cluster_size", corpus.members.count()).select("doc_id", "cluster_id", "cluster_size")
 
 
 def near_duplicate_clusters(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
@@ -345,44 +347,57 @@ def story_spread(spark: SparkSession, data_dir: str, threshold: float = THRESHOL
     )
 
 
-def outlet_copy_share(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
-    """Per outlet: its posts, how many nearly copy an earlier post of another outlet, and the share.
+def _earliest_near_copies(corpus: sim.Corpus, members: DataFrame, threshold: float) -> DataFrame:
+    """``(set_id, source_outlet, first)``: each outlet's earliest post among a set's posts and those of truly similar sets.
 
-    For each set of posts the earliest post and the earliest post of a
-    different outlet are found once; a post copies when the earliest post
-    from another outlet, over its own set and every truly similar set, came
-    before it.
+    ``first`` is ``(created_at, doc_id)``. Work stays at the level of shingle sets, so
+    a story copied many times costs rows in proportion to its outlets, not its posts.
     """
-    corpus = post_corpus(spark, data_dir)
-    posts = latest_posts(spark, data_dir).select("tweet_id", "outlet", "created_at")
-    members = corpus.members.join(posts.withColumnRenamed("tweet_id", "doc_id"), "doc_id")
-    first = members.groupBy("set_id").agg(F.min(F.struct("created_at", "doc_id", "outlet")).alias("e1"))
-    second = (
-        members.join(first, "set_id")
-        .where(F.col("outlet") != F.col("e1.outlet"))
-        .groupBy("set_id")
-        .agg(F.min(F.struct("created_at", "doc_id", "outlet")).alias("e2"))
+    earliest = (
+        members.where(F.col("outlet").isNotNull())
+        .groupBy(F.col("set_id").alias("nb"), F.col("outlet").alias("source_outlet"))
+        .agg(F.min(F.struct("created_at", "doc_id")).alias("first"))
     )
-    earliest = first.join(second, "set_id", "left")
     pairs = similar_set_pairs(corpus, threshold).select("set_a", "set_b")
     neighbours = (
         pairs.select(F.col("set_a").alias("set_id"), F.col("set_b").alias("nb"))
         .unionByName(pairs.select(F.col("set_b").alias("set_id"), F.col("set_a").alias("nb")))
         .unionByName(corpus.sets.select("set_id", F.col("set_id").alias("nb")))
     )
-    seen = (
-        members.join(neighbours, "set_id")
-        .join(earliest.withColumnRenamed("set_id", "nb"), "nb")
-        .withColumn("_other", F.when(F.col("e1.outlet") != F.col("outlet"), F.col("e1")).otherwise(F.col("e2")))
-        .where(
-            F.col("_other").isNotNull()
-            & (F.struct(F.col("_other.created_at"), F.col("_other.doc_id")) < F.struct("created_at", "doc_id"))
-        )
-        .select(F.col("doc_id").alias("tweet_id"))
-        .distinct()
+    return neighbours.join(earliest, "nb").groupBy("set_id", "source_outlet").agg(F.min("first").alias("first"))
+
+
+def _with_outlets(spark: SparkSession, data_dir: str, corpus: sim.Corpus) -> DataFrame:
+    """``(doc_id, set_id, outlet, created_at)`` of every post with shingles."""
+    posts = latest_posts(spark, data_dir).select(F.col("tweet_id").alias("doc_id"), "outlet", "created_at")
+    return corpus.members.join(posts, "doc_id")
+
+
+def outlet_copy_share(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
+    """Per outlet: its posts, how many nearly copy an earlier post of another outlet, and the share.
+
+    The two outlets that were first with a story decide: a post copies when the
+    first of them that is not its own outlet came before it.
+    """
+    corpus = post_corpus(spark, data_dir)
+    members = _with_outlets(spark, data_dir, corpus)
+    in_order = Window.partitionBy("set_id").orderBy("first")
+    leaders = (
+        _earliest_near_copies(corpus, members, threshold)
+        .withColumn("_place", F.row_number().over(in_order))
+        .where(F.col("_place") <= 2)
+        .groupBy("set_id")
+        .agg(F.collect_list(F.struct("source_outlet", "first")).alias("leaders"))
+        .join(corpus.sets.select("set_id", "set_size"), "set_id")
+    )
+    came_before = F.exists(
+        "leaders", lambda e: (e["source_outlet"] != F.col("outlet")) & (e["first"] < F.struct("created_at", "doc_id"))
+    )
+    copies = (
+        join_groups(members, leaders, "set_id", "set_size", corpus.members.count())
+        .where(came_before).groupBy("outlet").agg(F.count(F.lit(1)).alias("copies"))
     )
-    copies = posts.join(seen, "tweet_id", "left_semi").groupBy("outlet").agg(F.count(F.lit(1)).alias("copies"))
-    counts = posts.groupBy("outlet").agg(F.count(F.lit(1)).alias("posts"))
+    counts = latest_posts(spark, data_dir).groupBy("outlet").agg(F.count(F.lit(1)).alias("posts"))
     outlets = readers.read_table(spark, _path(data_dir, "news_outlets"), readers.NEWS_OUTLETS_SCHEMA).select("outlet")
     return (
         outlets.join(counts, "outlet", "left")
@@ -401,35 +416,17 @@ def outlet_pair_copy_counts(spark: SparkSession, data_dir: str, threshold: float
     an earlier post of the first.
 
     A post copies an outlet when a truly similar post of that outlet (or one
-    with the same shingle set) came before it: smaller ``created_at``, ties by
-    id. Work stays at the level of shingle sets: per set, the earliest post of
-    each outlet is found once, and each post meets the per-outlet earliest posts
-    of its own set and of the sets truly similar to it, so a story copied many
-    times costs rows in proportion to its posts, not to their pairs.
+    with the same shingle set) came before it: smaller ``created_at``, ties by id.
     """
     corpus = post_corpus(spark, data_dir)
-    posts = latest_posts(spark, data_dir).select(F.col("tweet_id").alias("doc_id"), "outlet", "created_at")
-    members = corpus.members.join(posts, "doc_id")
-    earliest = members.groupBy("set_id", F.col("outlet").alias("source_outlet")).agg(
-        F.min(F.struct("created_at", "doc_id")).alias("_first")
-    )
-    pairs = similar_set_pairs(corpus, threshold).select("set_a", "set_b")
-    neighbours = (
-        pairs.select(F.col("set_a").alias("set_id"), F.col("set_b").alias("nb"))
-        .unionByName(pairs.select(F.col("set_b").alias("set_id"), F.col("set_a").alias("nb")))
-        .unionByName(corpus.sets.select("set_id", F.col("set_id").alias("nb")))
-    )
-    copied = (
-        members.join(neighbours, "set_id")
-        .join(earliest.withColumnRenamed("set_id", "nb"), "nb")
-        .where(
-            (F.col("source_outlet") != F.col("outlet"))
-            & (F.struct(F.col("_first.created_at"), F.col("_first.doc_id")) < F.struct("created_at", "doc_id"))
-        )
-        .select("source_outlet", F.col("outlet").alias("copier_outlet"), "doc_id")
-        .distinct()
+    members = _with_outlets(spark, data_dir, corpus)
+    sources = _earliest_near_copies(corpus, members, threshold).join(corpus.sets.select("set_id", "set_size"), "set_id")
+    return (
+        join_groups(members, sources, "set_id", "set_size", corpus.members.count())
+        .where((F.col("source_outlet") != F.col("outlet")) & (F.col("first") < F.struct("created_at", "doc_id")))
+        .groupBy("source_outlet", F.col("outlet").alias("copier_outlet"))
+        .agg(F.count(F.lit(1)).alias("copies"))
     )
-    return copied.groupBy("source_outlet", "copier_outlet").agg(F.count(F.lit(1)).alias("copies"))
 
 
 # --- whole jobs ---------------------------------------------------------------

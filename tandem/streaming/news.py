@@ -1,35 +1,33 @@
 """Streaming jobs over collected news posts.
 
 * ``first_arrivals_stream``: emit each post id once, the row of its first
-  arrival. A keyed state per ``tweet_id`` remembers that it was emitted; within
-  one micro-batch the earliest ``collected_at`` wins. The Parquet file sink is
-  exactly-once, so a restart never emits a post twice. Nothing expires: a post
-  collected long after it was published is still new the first time it shows up.
+  arrival; within one micro-batch the earliest ``collected_at`` wins. Nothing
+  expires: a post collected long after it was published is still new the first
+  time it shows up.
 * ``near_duplicates_stream``: as posts arrive, report the pairs they form with
   earlier posts (and with each other) that share an LSH band and whose exact
-  shingle Jaccard is above the threshold. The band buckets and shingle sets of
-  every post seen so far are kept as state tables, one partition per
-  micro-batch; a replayed micro-batch overwrites its own partitions, so output
-  is written once however often a batch is retried.
+  shingle Jaccard is above the threshold. Posts with equal shingles are one set:
+  signatures, bands and comparisons see it once, whenever its copies arrive.
+
+What was seen so far is kept in tables with one partition per micro-batch. A
+replayed micro-batch reads only the partitions before it and overwrites its own,
+so output is written once however often a batch is retried.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tandem.operators import similarity as sim
 from tandem.sources.readers import NEWS_POSTS_SCHEMA
+from tandem.storage import stored
 from tandem.streaming.common import read_if_exists, start
 
-_POST_STATE_SCHEMA = "emitted boolean"
-_POST_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in NEWS_POSTS_SCHEMA.fields)
-
 
 def _posts(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None) -> DataFrame:
     reader = spark.readStream.schema(NEWS_POSTS_SCHEMA)
@@ -38,21 +36,23 @@ def _posts(spark: SparkSession, source_dir: str, max_files_per_trigger: int | No
     return reader.parquet(source_dir)
 
 
-def _first_arrival(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        return
-    # Keep only the earliest row seen so far: one Arrow batch at a time, never the whole group.
-    first = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        best = pdf.iloc[[int(pdf["collected_at"].to_numpy().argmin())]]
-        if first is None or best["collected_at"].iloc[0] < first["collected_at"].iloc[0]:
-            first = best
-    if first is None:
-        return
-    state.update((True,))
-    yield first
+def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    table = read_if_exists(spark, path)
+    return None if table is None else table.where(F.col("batch") < F.lit(batch_id)).drop("batch")
+
+
+def _first_arrival_batch(out_root: str) -> Callable[[DataFrame, int], None]:
+    def process(batch: DataFrame, batch_id: int) -> None:
+        others = [c for c in batch.columns if c not in ("tweet_id", "collected_at")]
+        first = F.min(F.struct(F.col("collected_at").isNull().alias("_undated"), "collected_at", *others))
+        firsts = batch.groupBy("tweet_id").agg(first.alias("_first")).select("tweet_id", "_first.*").select(batch.columns)
+        seen = _earlier(batch.sparkSession, f"{out_root}/posts", batch_id)
+        if seen is not None:
+            ids = seen.select(F.col("tweet_id").alias("_seen"))
+            firsts = firsts.join(ids, F.col("tweet_id").eqNullSafe(F.col("_seen")), "left_anti")
+        firsts.write.mode("overwrite").parquet(f"{out_root}/posts/batch={batch_id}")
+
+    return process
 
 
 def first_arrivals_stream(
@@ -64,15 +64,9 @@ def first_arrivals_stream(
     trigger_interval: str = "1 minute",
 ) -> StreamingQuery:
     """Start the de-duplicating stream; first arrivals are appended to ``{out_root}/posts``."""
-    firsts = (
-        _posts(spark, source_dir, max_files_per_trigger)
-        .groupBy("tweet_id")
-        .applyInPandasWithState(_first_arrival, _POST_DDL, _POST_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    )
     writer = (
-        firsts.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", f"{out_root}/posts")
+        _posts(spark, source_dir, max_files_per_trigger)
+        .writeStream.foreachBatch(_first_arrival_batch(out_root))
         .option("checkpointLocation", f"{out_root}/_checkpoint/posts")
     )
     return start(writer, available_now, trigger_interval)
@@ -80,49 +74,68 @@ def first_arrivals_stream(
 
 def first_arrivals_table(spark: SparkSession, out_root: str) -> DataFrame:
     """The de-duplicated posts written so far."""
-    return spark.read.schema(NEWS_POSTS_SCHEMA).parquet(f"{out_root}/posts")
+    return spark.read.parquet(f"{out_root}/posts").select(NEWS_POSTS_SCHEMA.names)
 
 
-def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    table = read_if_exists(spark, path)
-    return None if table is None else table.where(F.col("batch") < F.lit(batch_id)).drop("batch")
-
-
-def _near_duplicate_batch(out_root: str, threshold: float, rows: int, bands: int, k: int, seed: int):
+def _near_duplicate_batch(out_root: str, threshold: float, rows: int, bands: int, k: int, seed: int) -> Callable[[DataFrame, int], None]:
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        seen = _earlier(spark, f"{out_root}/shingles", batch_id)
+
+        def keep(name: str, fresh: DataFrame) -> tuple[DataFrame, DataFrame]:
+            """Write this batch's rows of a table; return them and all rows so far."""
+            before = _earlier(spark, f"{out_root}/{name}", batch_id)
+            fresh.write.mode("overwrite").parquet(f"{out_root}/{name}/batch={batch_id}")
+            fresh = spark.read.parquet(f"{out_root}/{name}/batch={batch_id}")
+            return fresh, fresh if before is None else fresh.unionByName(before)
+
         # Repeated ids carry the same text; take one row per id, and skip ids seen before.
-        posts = sim.latest_rows(batch.select("tweet_id", "collected_at", "text"))
-        docs = posts.select(F.col("tweet_id").alias("doc_id"), "text")
-        if seen is not None:
+        docs = sim.latest_rows(batch.select("tweet_id", "collected_at", "text")).select(F.col("tweet_id").alias("doc_id"), "text")
+        if (seen := _earlier(spark, f"{out_root}/members", batch_id)) is not None:
             docs = docs.join(seen.select("doc_id"), "doc_id", "left_anti")
         shingled = sim.shingle_documents(docs, k).where(F.col("n_shingles") > 0)
-        shingled.write.mode("overwrite").parquet(f"{out_root}/shingles/batch={batch_id}")
-        fresh = spark.read.parquet(f"{out_root}/shingles/batch={batch_id}")
-        sigs = sim.minhash_signatures(fresh, "doc_id", seed=seed)
-        sim.band_buckets(sigs, rows, bands).write.mode("overwrite").parquet(f"{out_root}/buckets/batch={batch_id}")
-        new_buckets = spark.read.parquet(f"{out_root}/buckets/batch={batch_id}")
-        old_buckets = _earlier(spark, f"{out_root}/buckets", batch_id)
-        # New posts against each other, then against every earlier post.
-        nb = new_buckets.select("band", "bucket", F.col("doc_id").alias("x"))
-        pairs = nb.join(nb.withColumnRenamed("x", "y"), ["band", "bucket"]).where(F.col("x") < F.col("y"))
-        if old_buckets is not None:
-            ob = old_buckets.select("band", "bucket", F.col("doc_id").alias("y"))
-            pairs = pairs.unionByName(nb.join(ob, ["band", "bucket"]))
-        pairs = pairs.select(F.least("x", "y").alias("doc_a"), F.greatest("x", "y").alias("doc_b")).distinct()
-        every = fresh if seen is None else fresh.unionByName(seen)
-        sa = every.select(F.col("doc_id").alias("doc_a"), F.col("shingles").alias("_sa"), F.col("n_shingles").alias("n_a"))
-        sb = every.select(F.col("doc_id").alias("doc_b"), F.col("shingles").alias("_sb"), F.col("n_shingles").alias("n_b"))
-        scored = (
-            pairs.join(sa, "doc_a")
-            .join(sb, "doc_b")
-            .withColumn("_common", F.size(F.array_intersect("_sa", "_sb")))
-            .withColumn("jaccard", F.col("_common") / (F.col("n_a") + F.col("n_b") - F.col("_common")))
+        shingled = shingled.withColumn("key", F.sha2(F.array_join("shingles", "\u0000"), 256)).persist(StorageLevel.MEMORY_AND_DISK)
+        new_sets = shingled.groupBy("key").agg(
+            F.min("doc_id").alias("set_id"), F.any_value("n_shingles").alias("n_shingles"), F.any_value("shingles").alias("shingles")
+        )
+        if (known := _earlier(spark, f"{out_root}/sets", batch_id)) is not None:
+            new_sets = new_sets.join(known.select("key"), "key", "left_anti")
+        new_sets, sets = keep("sets", new_sets)
+        arrived, _ = keep("members", shingled.select("doc_id", "key").join(sets.select("key", "set_id"), "key").select("doc_id", "set_id"))
+        shingled.unpersist()
+
+        # New sets against all sets, themselves included; only candidates need their shingles read.
+        signatures = sim.minhash_signatures(new_sets, "set_id", seed=seed)
+        new_buckets, buckets = keep("buckets", sim.band_buckets(signatures, rows, bands, "set_id"))
+        candidates = stored(
+            new_buckets.withColumnRenamed("set_id", "x").join(buckets.withColumnRenamed("set_id", "y"), ["band", "bucket"])
+            .where("x != y").select(F.least("x", "y").alias("set_a"), F.greatest("x", "y").alias("set_b")).distinct(),
+            "stream_candidates",
+        )
+        asked = candidates.select(F.explode(F.array("set_a", "set_b")).alias("set_id"))
+        wanted = sets.select("set_id", "n_shingles", "shingles").join(asked, "set_id", "left_semi")
+        common = F.size(F.array_intersect("a.shingles", "b.shingles"))
+        links = (
+            candidates.join(wanted.alias("a"), F.col("set_a") == F.col("a.set_id")).join(wanted.alias("b"), F.col("set_b") == F.col("b.set_id"))
+            .select("set_a", "set_b", (common / (F.col("a.n_shingles") + F.col("b.n_shingles") - common)).alias("jaccard"))
             .where(F.col("jaccard") > F.lit(threshold))
-            .select("doc_a", "doc_b", "jaccard")
         )
-        scored.write.mode("overwrite").parquet(f"{out_root}/pairs/batch={batch_id}")
+        _, links = keep("links", links)
+
+        # Every new post meets the posts of its own set and of the sets linked with it.
+        near = (
+            links.select(F.col("set_a").alias("set_id"), F.col("set_b").alias("other"), "jaccard")
+            .unionByName(links.select(F.col("set_b").alias("set_id"), F.col("set_a").alias("other"), "jaccard"))
+            .unionByName(arrived.select("set_id", F.col("set_id").alias("other"), F.lit(1.0).alias("jaccard")).distinct())
+        )
+        tagged = arrived.select(F.col("doc_id").alias("y"), F.col("set_id").alias("other"), F.lit(True).alias("fresh"))
+        if seen is not None:
+            tagged = tagged.unionByName(seen.select(F.col("doc_id").alias("y"), F.col("set_id").alias("other"), F.lit(False).alias("fresh")))
+        pairs = (
+            arrived.withColumnRenamed("doc_id", "x").join(near, "set_id").join(tagged, "other")
+            .where(~F.col("fresh") | (F.col("x") < F.col("y")))
+            .select(F.least("x", "y").alias("doc_a"), F.greatest("x", "y").alias("doc_b"), "jaccard")
+        )
+        pairs.write.mode("overwrite").parquet(f"{out_root}/pairs/batch={batch_id}")
 
     return process
 
