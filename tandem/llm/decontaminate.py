@@ -6,8 +6,8 @@ template words are hashed and joined with those of the benchmark, so a question
 is found again after its numbers or names were exchanged.
 
 A document holds an item when at least 80 % of the item's windows occur in it in
-one place, and the slots are consistent: wherever the item repeats a value, the
-document repeats the one that stands for it.
+one place, and the slots are consistent there: wherever the item repeats a value,
+the document repeats the one that stands for it. Every place is judged by itself.
 
 Everything is declared with DataFrame functions.
 """
@@ -70,6 +70,32 @@ def _is_slot(word: Column) -> Column:
     return F.regexp_like(word, F.lit(f"{NUMBER}|{UNIT}|{NAME}"))
 
 
+def _alignments(hits: Column, near: Column, width: int) -> Column:
+    """Ways to lay an item over a document: arrays of ``(at, shift)`` with one place for each window found.
+
+    Each shift of the group ``near`` starts two. One takes the hits with just this
+    shift. The other follows words that the document gained or lost: it takes for each
+    window the hit whose shift is nearest to that of the window before. Only windows
+    without common words may differ in shift, so no word gets two places.
+    """
+    pair = lambda h: F.struct(h["at"].alias("at"), h["shift"].alias("shift"))
+
+    def follow(start: Column) -> Column:
+        def step(taken: Column, at: Column) -> Column:
+            last = F.get(taken, F.size(taken) - 1)
+            shift, free = F.coalesce(last["shift"], start), F.coalesce(last["at"] + width, F.lit(0))
+            fits = lambda h: (h["shift"] == shift) | ((at >= free) & (last["at"].isNull() | (at + h["shift"] >= free + shift)))
+            here = F.filter(hits, lambda h: (h["at"] == at) & (F.abs(h["shift"] - start) <= SLACK) & fits(h))
+            best = F.array_min(F.transform(here, lambda h: F.struct(F.abs(h["shift"] - shift).alias("gap"), h["at"].alias("at"), h["shift"].alias("shift"))))
+            return F.when(F.size(here) > 0, F.concat(taken, F.array(pair(best)))).otherwise(taken)
+
+        return F.aggregate(F.array_sort(F.array_distinct(hits["at"])), F.array().cast("array<struct<at:int,shift:int>>"), step)
+
+    starts = F.array_distinct(F.transform(F.filter(hits, lambda h: F.floor(h["shift"] / (2 * SLACK)) == near), lambda h: h["shift"]))
+    straight = lambda start: F.array_sort(F.filter(hits, lambda h: h["shift"] == start))
+    return F.array_distinct(F.concat(F.transform(starts, straight), F.transform(starts, follow)))
+
+
 def find_benchmark_items(
     docs: DataFrame, benchmark: DataFrame, width: int = 5, share: float = 0.8,
     id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text",
@@ -77,16 +103,16 @@ def find_benchmark_items(
     """``(doc_id, item_id, share, changed_slots)``: documents that hold a benchmark item, one row per pair.
 
     ``share`` is the part of the item's windows found, ``changed_slots`` the number of
-    its values that the document exchanged. Items of fewer than ``width`` words, and
+    its values that the document exchanged, both at the place with the largest share. Items of fewer than ``width`` words, and
     those made of placeholders almost alone, identify nothing and are never found.
     The first word of a longer item is left out, as its capital says nothing. Null
     and empty texts hold nothing; rows without an id are left out. Repeated document ids count as
     one document. Empty tables give an empty result.
     """
-    item_words = words(template(F.col(item_text_col)))
     items = (
         benchmark.where(F.col(item_col).isNotNull())
-        .select(F.col(item_col).alias("item_id"), F.transform(words(F.col(item_text_col)), F.lower).alias("item_words"), item_words.alias("marks"))
+        .select(F.col(item_col).alias("item_id"), F.transform(words(F.col(item_text_col)), F.lower).alias("item_words"),
+                words(template(F.col(item_text_col))).alias("marks"))
         .withColumn("skip", F.when(F.size("marks") > width, 1).otherwise(0))
     )
     telling = lambda at: F.size(F.filter(F.slice("marks", at + 1, width), lambda w: ~_is_slot(w))) >= 2
@@ -98,14 +124,19 @@ def find_benchmark_items(
     doc_windows = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("doc_id"), F.posexplode(_window_hashes(words(template(F.col(text_col))), width)).alias("place", "hash")
     )
+    # Hits of one occurrence differ little in shift, so they meet in a group of near shifts, whatever else the document holds.
     found = (
         doc_windows.join(item_windows, "hash")
-        .groupBy("doc_id", "item_id")
-        .agg(F.mode(F.col("place") - F.col("at")).alias("shift"), F.collect_set(F.struct("at", "place")).alias("hits"))
-        .withColumn("hits", F.filter("hits", lambda h: F.abs(h["place"] - h["at"] - F.col("shift")) <= SLACK))
+        .select("doc_id", "item_id", "at", (F.col("place") - F.col("at")).alias("shift"))
+        .withColumn("near", F.floor((F.col("shift") - SLACK) / (2 * SLACK)))
+        .withColumn("near", F.explode(F.array(F.col("near"), F.col("near") + 1)))
+        .groupBy("doc_id", "item_id", "near").agg(F.collect_set(F.struct("at", "shift")).alias("hits"))
         .join(sizes, "item_id")
-        .withColumn("share", F.size(F.array_distinct("hits.at")) / F.col("windows"))
+        .where(F.size(F.array_distinct("hits.at")) >= share * F.col("windows"))
+        .withColumn("places", F.explode(_alignments(F.col("hits"), F.col("near"), width)))
+        .withColumn("share", F.size("places") / F.col("windows"))
         .where(F.col("share") >= share)
+        .groupBy("doc_id", "item_id").agg(F.collect_set(F.struct("share", "places")).alias("occurrences"))
     )
     # Only documents with enough windows are read again, for the values in the slots.
     plain = lambda w: F.regexp_replace(w, r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")
@@ -113,18 +144,20 @@ def find_benchmark_items(
         F.transform(F.sequence(F.lit(0), F.lit(width - 1)), lambda j: F.struct(
             F.get("marks", h["at"] + j).alias("mark"),
             plain(F.get("item_words", h["at"] + j)).alias("item"),
-            plain(F.lower(F.get(doc_words, h["place"] + j))).alias("doc"),
+            plain(F.lower(F.get(doc_words, h["at"] + h["shift"] + j))).alias("doc"),
         )),
         lambda v: _is_slot(v["mark"]),
     )
-    slots = lambda doc_words: F.array_distinct(F.transform(
-        F.flatten(F.transform("hits", lambda h: values(doc_words, h))), lambda v: F.struct(v["item"], v["doc"])
+    slots = lambda doc_words, places: F.array_distinct(F.transform(
+        F.flatten(F.transform(places, lambda h: values(doc_words, h))), lambda v: F.struct(v["item"], v["doc"])
     ))
+    read = lambda doc_words: F.transform("occurrences", lambda o: F.struct(o["share"].alias("share"), slots(doc_words, o["places"]).alias("slots")))
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("doc_text"))
     return (
         texts.join(found, "doc_id").join(items.select("item_id", "item_words", "marks"), "item_id")
-        .withColumn("slots", F.explode(F.array(_once(words(F.col("doc_text")), slots))))
-        .where(F.size(F.array_distinct("slots.item")) == F.size("slots"))
+        .select("doc_id", "item_id", F.explode(_once(words(F.col("doc_text")), read)).alias("o"))
+        .where(F.size(F.array_distinct("o.slots.item")) == F.size("o.slots"))
+        .select("doc_id", "item_id", "o.share", F.size(F.filter("o.slots", lambda v: v["item"] != v["doc"])).alias("changed_slots"))
         .groupBy("doc_id", "item_id")
-        .agg(F.max("share").alias("share"), F.max(F.size(F.filter("slots", lambda v: v["item"] != v["doc"]))).alias("changed_slots"))
+        .agg(F.max("share").alias("share"), F.min_by("changed_slots", F.struct(-F.col("share"), "changed_slots")).alias("changed_slots"))
     )

@@ -40,6 +40,23 @@ def test_slots_must_be_consistent(spark):
     assert found_in(spark, [other, ITEMS[0][1]]) == {(1, 1): 0}
 
 
+def test_each_place_is_judged_by_itself(spark):
+    items = [
+        (1, "Tom picks 12 apples on day 1, 15 apples on day 2, 18 apples on day 3, 21 apples on day 4, how many apples did Tom pick on all these days together?"),
+        (2, "12 + 7 + 30 + 4"),
+        (3, "what do 12 plus 12 pears cost"),
+    ]
+    odd = ITEMS[0][1].replace("12 kg of pears", "55 kg of pears")
+    gained = items[0][1].replace("day 2,", "day 2, so he said to me,")
+    texts = [
+        items[0][1], items[1][1], f"{items[2][1]} what do 40 plus 40 pears cost", gained, " ".join([odd, *["stone"] * 300, ITEMS[0][1], *["stone"] * 300, odd]),
+        "what do 12 plus 13 pears cost",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = find_benchmark_items(docs, spark.createDataFrame([*items, (4, ITEMS[0][1])], "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]): r["changed_slots"] for r in found} == {(0, 1): 0, (1, 2): 0, (2, 3): 0, (3, 1): 0, (4, 4): 0}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, ITEMS[0][1])], "doc_id long, text string")
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
