@@ -3,7 +3,9 @@
 Texts become templates: numbers, the units after them and names inside sentences
 are replaced by typed placeholders, and letters are lower-cased. Windows of five
 template words are hashed and joined with those of the benchmark, so a question
-is found again after its numbers or names were exchanged.
+is found again after its numbers or names were exchanged. As names show only by their
+capitals, windows are compared with the names left in too: that finds copies in
+capitals or lower case.
 
 A document holds an item when at least 80 % of the item's windows occur in it in
 one place, and the slots are consistent there: wherever the item repeats a value,
@@ -36,10 +38,11 @@ NUMBER, UNIT, NAME = "⟨n⟩", "⟨u⟩", "⟨p⟩"
 SLACK = 8
 
 
-def template(text: Column) -> Column:
-    """The text with placeholders; it keeps its white space, and so the number and order of its words."""
-    # A capital after a letter, digit or comma and one space is inside a sentence, so it marks a name.
-    named = F.regexp_replace(text, r"(?<=[\p{L}\p{N},;] )\p{Lu}[\p{L}\p{M}'’-]*", NAME)
+def template(text: Column, names: bool = True) -> Column:
+    """The text with placeholders, for names only on demand; the number and order of its words stay."""
+    spaced = F.regexp_replace(text, r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+", " ")
+    # A capital after a letter, digit or comma and white space is inside a sentence, so it marks a name.
+    named = F.regexp_replace(spaced, r"(?<=[\p{L}\p{N},;] )\p{Lu}[\p{L}\p{M}'’-]*", NAME) if names else spaced
     counted = F.regexp_replace(F.lower(named), r"\p{N}+(?:[.,:/]\p{N}+)*", NUMBER)
     units = "|".join(sorted((u.replace("$", r"\$") for u in UNITS), key=len, reverse=True))
     return F.regexp_replace(counted, rf"({NUMBER}{SPACE}?)(?:{units})(?![\p{{L}}\p{{N}}])", f"$1{UNIT}")
@@ -66,6 +69,17 @@ def _window_hashes(template_words: Column, width: int) -> Column:
     return _once(template_words, runs)
 
 
+def _both_forms(rows: DataFrame, text: str, width: int) -> DataFrame:
+    """The rows without ``text``, one for each window hash: ``place`` and ``hash``. Windows with names have a second hash, of their words."""
+    kept = [c for c in rows.columns if c != text]
+    hashes = lambda names: _window_hashes(words(template(F.col(text), names)), width)
+    return (
+        rows.select(*kept, hashes(True).alias("named"), hashes(False).alias("worded"))
+        .select(*kept, F.size("named").alias("n"), F.posexplode(F.concat("named", F.zip_with("worded", "named", F.nullif))).alias("i", "hash"))
+        .where("hash IS NOT NULL").select(*kept, (F.col("i") % F.col("n")).alias("place"), "hash")
+    )
+
+
 def _is_slot(word: Column) -> Column:
     return F.regexp_like(word, F.lit(f"{NUMBER}|{UNIT}|{NAME}"))
 
@@ -111,19 +125,17 @@ def find_benchmark_items(
     """
     items = (
         benchmark.where(F.col(item_col).isNotNull())
-        .select(F.col(item_col).alias("item_id"), F.transform(words(F.col(item_text_col)), F.lower).alias("item_words"),
+        .select(F.col(item_col).alias("item_id"), F.col(item_text_col).alias("item_text"), F.transform(words(F.col(item_text_col)), F.lower).alias("item_words"),
                 words(template(F.col(item_text_col))).alias("marks"))
         .withColumn("skip", F.when(F.size("marks") > width, 1).otherwise(0))
     )
     telling = lambda at: F.size(F.filter(F.slice("marks", at + 1, width), lambda w: ~_is_slot(w))) >= 2
     item_windows = (
-        items.select("item_id", "marks", "skip", F.posexplode(_window_hashes(F.col("marks"), width)).alias("at", "hash"))
+        _both_forms(items.select("item_id", "marks", "skip", "item_text"), "item_text", width).withColumnRenamed("place", "at")
         .where((F.col("at") >= F.col("skip")) & telling(F.col("at"))).select("item_id", "at", "hash")
     )
     sizes = item_windows.groupBy("item_id").agg(F.countDistinct("at").alias("windows"))
-    doc_windows = docs.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).alias("doc_id"), F.posexplode(_window_hashes(words(template(F.col(text_col))), width)).alias("place", "hash")
-    )
+    doc_windows = _both_forms(docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("doc_text")), "doc_text", width)
     # Hits of one occurrence differ little in shift, so they meet in a group of near shifts, whatever else the document holds.
     found = (
         doc_windows.join(item_windows, "hash")

@@ -29,8 +29,7 @@ def test_planted_items_are_found_and_clean_texts_are_not(spark):
         noise(40_000) + " " + ITEMS[1][1], ITEMS[0][1].split(". ")[0], "1 2 3 4 5 6 7 8 9 10 11", "short one",
     ]
     found = found_in(spark, texts)
-    assert {(3, 1), (4, 1), (6, 2)} <= set(found)
-    assert set(found) <= {(3, 1), (4, 1), (5, 2), (6, 2)}
+    assert set(found) == {(3, 1), (4, 1), (5, 2), (6, 2)}
     assert found[3, 1] == 0 and found[4, 1] == 3 and found[6, 2] == 0
 
 
@@ -40,6 +39,13 @@ def test_slots_must_be_consistent(spark):
     assert found_in(spark, [other, ITEMS[0][1]]) == {(1, 1): 0}
 
 
+def test_letter_case_and_line_breaks_do_not_hide_an_item(spark):
+    text = ITEMS[0][1]
+    changed = text.replace("Maria", "Ingrid")
+    copies = [text.lower(), text.upper(), text.replace(" Maria", "\nMaria"), changed.replace(" Ingrid", " \r\n  Ingrid")]
+    assert found_in(spark, copies) == {(0, 1): 0, (1, 1): 0, (2, 1): 0, (3, 1): 1}
+
+
 def test_each_place_is_judged_by_itself(spark):
     items = [
         (1, "Tom picks 12 apples on day 1, 15 apples on day 2, 18 apples on day 3, 21 apples on day 4, how many apples did Tom pick on all these days together?"),
