@@ -110,6 +110,17 @@ def _alignments(hits: Column, near: Column, width: int) -> Column:
     return F.array_distinct(F.concat(F.transform(starts, straight), F.transform(starts, follow)))
 
 
+def _found_word_for_word(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """``(doc_id, item_id)``: texts that hold all words of an item in a row."""
+    sought = items.where(F.size("item_words") > 0).select("item_id", F.size("item_words").alias("length"), F.xxhash64("item_words").alias("hash"))
+    runs = lambda ws: F.transform(F.sequence(F.lit(1), F.size(ws) - F.col("length") + 1), lambda i: F.xxhash64(F.slice(ws, i, F.col("length"))))
+    return (
+        texts.crossJoin(F.broadcast(sought.select("length").distinct()))
+        .withColumn("hash", F.explode(_once(F.transform(words(F.col("doc_text")), F.lower), lambda ws: F.when(F.size(ws) >= F.col("length"), runs(ws)))))
+        .join(sought, ["length", "hash"]).select("doc_id", "item_id").distinct()
+    )
+
+
 def find_benchmark_items(
     docs: DataFrame, benchmark: DataFrame, width: int = 5, share: float = 0.8,
     id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text",
@@ -117,8 +128,9 @@ def find_benchmark_items(
     """``(doc_id, item_id, share, changed_slots)``: documents that hold a benchmark item, one row per pair.
 
     ``share`` is the part of the item's windows found, ``changed_slots`` the number of
-    its values that the document exchanged, both at the place with the largest share. Items of fewer than ``width`` words, and
-    those made of placeholders almost alone, identify nothing and are never found.
+    its values that the document exchanged, both at the place with the largest share.
+    Items of fewer than ``width`` words, and those made of placeholders almost alone,
+    are found only word for word, in any letter case.
     The first word of a longer item is left out, as its capital says nothing. Null
     and empty texts hold nothing; rows without an id are left out. Repeated document ids count as
     one document. Empty tables give an empty result.
@@ -165,7 +177,8 @@ def find_benchmark_items(
     ))
     read = lambda doc_words: F.transform("occurrences", lambda o: F.struct(o["share"].alias("share"), slots(doc_words, o["places"]).alias("slots")))
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("doc_text"))
-    return (
+    short = _found_word_for_word(texts.where("doc_id IS NOT NULL"), items.join(sizes, "item_id", "left_anti"))
+    judged = (
         texts.join(found, "doc_id").join(items.select("item_id", "item_words", "marks"), "item_id")
         .select("doc_id", "item_id", F.explode(_once(words(F.col("doc_text")), read)).alias("o"))
         .where(F.size(F.array_distinct("o.slots.item")) == F.size("o.slots"))
@@ -173,3 +186,4 @@ def find_benchmark_items(
         .groupBy("doc_id", "item_id")
         .agg(F.max("share").alias("share"), F.min_by("changed_slots", F.struct(-F.col("share"), "changed_slots")).alias("changed_slots"))
     )
+    return judged.unionByName(short.select("doc_id", "item_id", F.lit(1.0).alias("share"), F.lit(0).alias("changed_slots")))

@@ -29,7 +29,7 @@ def test_planted_items_are_found_and_clean_texts_are_not(spark):
         noise(40_000) + " " + ITEMS[1][1], ITEMS[0][1].split(". ")[0], "1 2 3 4 5 6 7 8 9 10 11", "short one",
     ]
     found = found_in(spark, texts)
-    assert set(found) == {(3, 1), (4, 1), (5, 2), (6, 2)}
+    assert set(found) == {(3, 1), (4, 1), (5, 2), (6, 2), (9, 4)}
     assert found[3, 1] == 0 and found[4, 1] == 3 and found[6, 2] == 0
 
 
@@ -46,6 +46,11 @@ def test_letter_case_and_line_breaks_do_not_hide_an_item(spark):
     assert found_in(spark, copies) == {(0, 1): 0, (1, 1): 0, (2, 1): 0, (3, 1): 1}
 
 
+def test_items_without_telling_windows_are_found_word_for_word(spark):
+    texts = [f"see 11 {ITEMS[2][1]} 19", ITEMS[2][1].replace("15", "16"), "a Short\none here", "one short", "short"]
+    assert found_in(spark, texts) == {(0, 3): 0, (2, 4): 0}
+
+
 def test_each_place_is_judged_by_itself(spark):
     items = [
         (1, "Tom picks 12 apples on day 1, 15 apples on day 2, 18 apples on day 3, 21 apples on day 4, how many apples did Tom pick on all these days together?"),
