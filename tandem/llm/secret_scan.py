@@ -39,9 +39,12 @@ NAME_PARTS = {
 #: Values that stand for a secret without being one.
 PLACEHOLDER = re.compile(r"(?i)(change_?me|example|your[_-]|placeholder|dummy|redacted|null|none|true|false|undefined)|^(.)\2*$|^[$%<{\[]")
 
-_OPERATOR = re.compile(r":=|=>|(?<![=!<>:+*/-])=(?!=)|(?<!:):(?![:/])")
-_NAME = re.compile(r"""(?<![\w$.-])([A-Za-z_$][\w$.-]{0,99})(?:["'`]\]?)?[ \t]{0,20}\Z""")
-_VALUE = re.compile(r"""[ \t]*(?:"([^"\n]{0,4096})"|'([^'\n]{0,4096})'|`([^`\n]{0,4096})`|([^\s"'`,;(){}\[\]<>+]{1,4096}))""")
+# Neither names nor literals are limited in length. The scan is linear all the same: a name is tried only at its first
+# character, nothing is given back once matched, and a line has at most one quote of each kind that is never closed.
+_ASSIGNMENT = re.compile(
+    r"""(?<![\w$.-])([A-Za-z_$][\w$.-]*+)(?:["'`]\]?+)?+[ \t]*+(:=|=>|(?<![=!<>:+*/-])=(?!=)|(?<!:):(?![:/]))"""
+)
+_VALUE = re.compile(r"""[ \t]*+(?:"([^"\n]*+)"|'([^'\n]*+)'|`([^`\n]*+)`|([^\s"'`,;(){}\[\]<>+]++))""")
 _PLUS = re.compile(r"[ \t]*\+")
 _IDENTIFIER = re.compile(r"[A-Za-z_$][\w$.]*\Z")
 _PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
@@ -66,13 +69,10 @@ def literal_score(literal: str) -> float:
 def assignments(text: str) -> list[tuple[str, list[tuple[int, int]], list[str]]]:
     """``(name, literal spans, names taken over)`` for every assignment, in text order."""
     found, done = [], 0
-    for op in _OPERATOR.finditer(text):
-        if op.start() < done:
+    for name in _ASSIGNMENT.finditer(text):
+        if name.start(2) < done:
             continue  # inside the value of the assignment before
-        name = _NAME.search(text, max(0, op.start() - 125), op.start())
-        if not name:
-            continue
-        literals, taken, at = [], [], op.end()
+        literals, taken, at = [], [], name.end()
         while value := _VALUE.match(text, at):
             group = value.lastindex
             if group == 4 and _IDENTIFIER.match(value[4]):
