@@ -38,7 +38,9 @@ CONTENT_NAMES = frozenset("article content main post entry story body text mainc
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^<>"']++|"[^"<]*+"|'[^'<]*+'|["'])*+)>|<[!?/][^>]*+>""", re.DOTALL)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-_CONCEALED = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s"'=<>/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++)))?""")
+_MAY_CONCEAL = re.compile(r"hidden|display", re.IGNORECASE)
+_NOT_SHOWN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 #: Blocks labelled by hand. Columns: words and link share of the block, of the one before and of the one after; mark of the
@@ -106,9 +108,17 @@ class Block:
     mark: int
 
 
+def _concealed(attributes: str) -> bool:
+    """Whether an element's attributes keep it from being shown; what other attributes say does not count."""
+    if not _MAY_CONCEAL.search(attributes):
+        return False
+    values = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)}
+    return "hidden" in values or values.get("aria-hidden", "").strip().lower() == "true" or bool(_NOT_SHOWN.search(values.get("style", "")))
+
+
 def _mark(tag: str, attributes: str, around: int) -> int:
     """What an element says about its content, given the mark around it; furniture stays furniture."""
-    if around < 0 or tag in FURNITURE_TAGS or _CONCEALED.search(attributes):
+    if around < 0 or tag in FURNITURE_TAGS or _concealed(attributes):
         return -1
     if tag in CONTENT_TAGS:
         around = 1

@@ -18,6 +18,13 @@ def test_article_without_furniture():
     assert page_text(PAGE.replace("<article>", '<div class="post-content">').replace("</article>", "</div>")) == WANTED
 
 
+def test_only_concealing_attributes_conceal():
+    for attributes in ('data-title="A hidden world"', "title='hidden'", 'data-note="display: none"', 'data-hidden="no"', 'aria-hidden="false"'):
+        assert page_text(PAGE.replace("<article>", f"<article {attributes}>")) == WANTED
+    for attributes in ("hidden", 'id="a" HIDDEN=""', "aria-hidden=true", 'style="color: red; display:none"'):
+        assert BODY[0] not in page_text(PAGE.replace("<article>", f"<article {attributes}>"))
+
+
 def test_odd_pages(spark):
     long = "<article>" + f"<p>{BODY[0]}</p>" * 5_000 + "</article>"
     pages = [None, "", "<", "<p", "<nav><a href='x'>Home</a></nav>", "<script>never closed", PAGE, PAGE, long, "<div " * 20_000, '<a href="' * 20_000]
