@@ -3,7 +3,7 @@
 A page is cut into a flat list of text blocks at its block-level tags. Each block is
 described by its number of words, the share of them inside links, the same two
 figures of the blocks before and after it, and whether the elements around it mark
-main content or page furniture. A decision tree, trained on the small table
+main content or page furniture, and whether it is a heading or list item. A decision tree, trained on the small table
 ``LABELLED_BLOCKS``, decides which blocks belong to the main text.
 """
 
@@ -28,6 +28,8 @@ RAW_TAGS = frozenset("script style title textarea noscript template iframe svg m
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 FURNITURE_TAGS = frozenset("nav aside footer form button select menu dialog head".split())
 CONTENT_TAGS = frozenset("article main".split())
+#: Kinds of blocks, by the innermost of these elements around them.
+KINDS = {"h1": 2, "h2": 2, "h3": 2, "h4": 2, "h5": 2, "h6": 2, "li": 1, "article": 0, "main": 0, "section": 0, "table": 0}
 FURNITURE_NAMES = frozenset(
     "nav navbar navigation menu menubar footer sidebar aside cookie cookies consent notice alert banner ad ads advert advertisement advertising promo "
     "promotion sponsor sponsored related recommended share sharing social comment comments commentlist reply replies respond disqus newsletter "
@@ -44,59 +46,74 @@ _NOT_SHOWN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 #: Blocks labelled by hand. Columns: words and link share of the block, of the one before and of the one after; mark of the
-#: elements around it (1 content, -1 furniture, 0 neither); whether the page marks content anywhere; 1 if it is main text.
+#: elements around it (1 content, -1 furniture, 0 neither); whether the page marks its content, that is, most of the words outside
+#: links and furniture; kind of block (2 heading, 1 list item, 0 other); 1 if it is main text.
 LABELLED_BLOCKS = """
-60 0.0 45 0.0 80 0.0  1 1 1
- 9 0.0  5 1.0 60 0.0  1 1 1
- 1 0.0 60 0.0 40 0.0  1 1 1
- 2 0.0  0 0.0  0 0.0  1 1 1
-25 0.2 60 0.0 30 0.1  1 1 1
- 8 0.0  3 1.0 40 0.0  1 1 1
-50 0.0 10 0.0  4 0.0  1 1 1
- 3 0.0  8 0.0  9 0.0  1 1 1
- 1 0.0  1 0.0  1 0.0  1 1 1
-30 0.0 25 0.0  3 1.0  1 1 1
-15 0.0  2 0.0 12 0.0  1 1 1
-12 0.5 40 0.0 35 0.0  1 1 1
- 6 1.0 40 0.0 35 0.0  1 1 1
- 4 0.0  3 0.0  5 0.0  1 1 1
- 2 1.0  2 1.0  2 1.0  1 1 0
- 3 1.0  2 1.0  1 1.0  1 1 0
- 1 1.0  2 1.0  3 1.0  1 1 0
- 2 1.0  2 1.0  2 1.0 -1 1 0
- 1 1.0  1 1.0  8 0.0 -1 1 0
-40 0.0  9 0.0 30 0.0 -1 1 0
- 1 1.0  1 1.0 60 0.0 -1 1 0
- 9 0.0 60 0.0 45 0.0 -1 1 0
- 2 0.5 50 0.0  2 1.0 -1 1 0
-30 0.0 40 0.0 35 0.0 -1 1 0
-55 0.0 25 0.0 40 0.0 -1 1 0
- 8 0.0 35 0.0 60 0.0 -1 0 0
- 5 0.0 12 0.0 30 0.0 -1 0 0
-35 0.0 30 0.0 45 0.0 -1 0 0
- 8 0.0  1 1.0  9 0.0 -1 1 0
-12 0.1 60 0.0  0 0.0 -1 1 0
-70 0.0 20 0.0 10 0.0 -1 0 0
- 3 0.0 30 0.0 40 0.0 -1 0 0
-12 0.0  1 1.0 10 0.0  0 1 0
-10 0.0 60 0.0 70 0.0  0 1 0
-60 0.0 30 0.0 45 0.0  0 1 0
-45 0.0  5 0.3 20 0.0  0 1 0
- 2 1.0  2 1.0  2 1.0  0 1 0
-60 0.0 45 0.0 50 0.0  0 0 1
-30 0.1 50 0.0 25 0.0  0 0 1
-18 0.0  2 1.0 40 0.0  0 0 1
- 7 0.0  2 1.0 45 0.0  0 0 1
- 3 0.0 50 0.0 60 0.0  0 0 1
- 5 0.0 30 0.0 35 0.0  0 0 1
-25 0.0  8 0.0  3 1.0  0 0 1
- 2 1.0  2 1.0  2 1.0  0 0 0
- 4 1.0  3 1.0 40 0.0  0 0 0
-15 0.8  3 1.0  4 1.0  0 0 0
-30 0.7 12 0.8  9 0.9  0 0 0
- 3 0.0  2 1.0  3 1.0  0 0 0
- 5 0.0  4 1.0  0 0.0  0 0 0
- 6 0.2  3 1.0  2 0.0  0 0 0
+60 0.0 45 0.0 80 0.0  1 1 0 1
+ 9 0.0  5 1.0 60 0.0  1 1 0 1
+ 1 0.0 60 0.0 40 0.0  1 1 0 1
+ 2 0.0  0 0.0  0 0.0  1 1 0 1
+25 0.2 60 0.0 30 0.1  1 1 0 1
+ 8 0.0  3 1.0 40 0.0  1 1 0 1
+50 0.0 10 0.0  4 0.0  1 1 0 1
+ 3 0.0  8 0.0  9 0.0  1 1 0 1
+ 1 0.0  1 0.0  1 0.0  1 1 0 1
+30 0.0 25 0.0  3 1.0  1 1 0 1
+15 0.0  2 0.0 12 0.0  1 1 0 1
+12 0.5 40 0.0 35 0.0  1 1 0 1
+ 6 1.0 40 0.0 35 0.0  1 1 0 1
+ 4 0.0  3 0.0  5 0.0  1 1 0 1
+ 2 1.0  2 1.0  2 1.0  1 1 0 0
+ 3 1.0  2 1.0  1 1.0  1 1 0 0
+ 1 1.0  2 1.0  3 1.0  1 1 0 0
+ 2 1.0  2 1.0  2 1.0 -1 1 0 0
+ 1 1.0  1 1.0  8 0.0 -1 1 0 0
+40 0.0  9 0.0 30 0.0 -1 1 0 0
+ 1 1.0  1 1.0 60 0.0 -1 1 0 0
+ 9 0.0 60 0.0 45 0.0 -1 1 0 0
+ 2 0.5 50 0.0  2 1.0 -1 1 0 0
+30 0.0 40 0.0 35 0.0 -1 1 0 0
+55 0.0 25 0.0 40 0.0 -1 1 0 0
+ 8 0.0 35 0.0 60 0.0 -1 0 0 0
+ 5 0.0 12 0.0 30 0.0 -1 0 0 0
+35 0.0 30 0.0 45 0.0 -1 0 0 0
+ 8 0.0  1 1.0  9 0.0 -1 1 0 0
+12 0.1 60 0.0  0 0.0 -1 1 0 0
+70 0.0 20 0.0 10 0.0 -1 0 0 0
+ 3 0.0 30 0.0 40 0.0 -1 0 0 0
+12 0.0  1 1.0 10 0.0  0 1 0 0
+10 0.0 60 0.0 70 0.0  0 1 0 0
+60 0.0 30 0.0 45 0.0  0 1 0 0
+45 0.0  5 0.3 20 0.0  0 1 0 0
+ 2 1.0  2 1.0  2 1.0  0 1 0 0
+60 0.0 45 0.0 50 0.0  0 0 0 1
+30 0.1 50 0.0 25 0.0  0 0 0 1
+18 0.0  2 1.0 40 0.0  0 0 0 1
+ 7 0.0  2 1.0 45 0.0  0 0 0 1
+ 3 0.0 50 0.0 60 0.0  0 0 0 1
+ 5 0.0 30 0.0 35 0.0  0 0 0 1
+25 0.0  8 0.0  3 1.0  0 0 0 1
+ 2 1.0  2 1.0  2 1.0  0 0 0 0
+ 4 1.0  3 1.0 40 0.0  0 0 0 0
+15 0.8  3 1.0  4 1.0  0 0 0 0
+30 0.7 12 0.8  9 0.9  0 0 0 0
+ 3 0.0  2 1.0  3 1.0  0 0 0 0
+ 5 0.0  4 1.0  0 0.0  0 0 0 0
+ 6 0.2  3 1.0  2 0.0  0 0 0 0
+ 2 1.0  0 0.0 60 0.0  1 1 2 1
+ 4 1.0  2 1.0 40 0.0  1 1 2 1
+ 1 1.0  3 1.0  2 1.0  1 1 2 1
+ 3 1.0  2 1.0  2 1.0  1 1 2 1
+ 1 1.0 30 0.0  1 1.0  1 1 1 1
+ 2 1.0  1 1.0  2 1.0  1 1 1 1
+ 3 1.0  2 1.0  1 1.0  1 1 1 1
+ 1 1.0  2 1.0 40 0.0  1 1 1 1
+10 0.0  2 1.0  2 1.0  1 1 0 1
+ 2 0.0  1 1.0  3 1.0  1 1 0 1
+ 1 0.0  2 1.0  2 1.0  1 1 0 1
+ 3 0.3  1 1.0  2 1.0  1 1 0 1
+ 6 1.0  1 1.0  2 1.0  1 1 0 1
+20 1.0  2 1.0  3 1.0  1 1 0 1
 """
 
 
@@ -106,6 +123,7 @@ class Block:
     words: int
     linked: int
     mark: int
+    kind: int
 
 
 def _concealed(attributes: str) -> bool:
@@ -137,7 +155,7 @@ def blocks(html: str) -> list[Block]:
     """The text blocks of a page in order. Character references are decoded and white space becomes one space."""
     found: list[Block] = []
     parts: list[tuple[str, bool]] = []
-    stack: list[tuple[str, int]] = [("", 0)]
+    stack: list[tuple[str, int, int]] = [("", 0, 0)]
     in_link, at = False, 0
 
     def close() -> None:
@@ -145,7 +163,7 @@ def blocks(html: str) -> list[Block]:
         if text:
             linked = sum(len(t.split()) for t, link in parts if link)
             words = text.count(" ") + 1
-            found.append(Block(text, words, min(linked, words), stack[-1][1]))
+            found.append(Block(text, words, min(linked, words), *stack[-1][1:]))
         parts.clear()
 
     while tag := _TAG.search(html, at):
@@ -161,9 +179,9 @@ def blocks(html: str) -> list[Block]:
                 if depth:
                     del stack[depth:]
             elif name not in VOID_TAGS and name not in ("p", "hr"):
-                stack.append((name, _mark(name, tag[3], stack[-1][1])))
+                stack.append((name, _mark(name, tag[3], stack[-1][1]), KINDS.get(name, stack[-1][2])))
             elif name == "p" and tag[3].strip() and _mark(name, tag[3], stack[-1][1]) < 0:
-                stack.append((name, -1))
+                stack.append((name, -1, stack[-1][2]))
         elif name == "a":
             in_link = not tag[1]
         elif name == "br":
@@ -180,8 +198,10 @@ def block_features(page: list[Block]) -> np.ndarray:
     """One row per block, with the columns of ``LABELLED_BLOCKS`` but the label."""
     own = np.array([(b.words, b.linked / b.words) for b in page], dtype=float).reshape(-1, 2)
     around = np.pad(own, ((1, 1), (0, 0)))
-    marks = np.array([b.mark for b in page], dtype=float)
-    return np.column_stack([own, around[:-2], around[2:], marks, np.full(len(page), float((marks > 0).any()))])
+    marks, kinds = np.array([(b.mark, b.kind) for b in page], dtype=float).reshape(-1, 2).T
+    plain = np.array([b.words - b.linked for b in page], dtype=float)
+    marked = plain[marks > 0].sum() > plain[marks == 0].sum()
+    return np.column_stack([own, around[:-2], around[2:], marks, np.full(len(page), float(marked)), kinds])
 
 
 def grow_tree(rows: np.ndarray, labels: np.ndarray, depth: int = 6) -> tuple | int:

@@ -18,6 +18,21 @@ def test_article_without_furniture():
     assert page_text(PAGE.replace("<article>", '<div class="post-content">').replace("</article>", "</div>")) == WANTED
 
 
+def test_linked_headings_and_list_items_of_an_article():
+    items = ["Old Bridge", "River", "Town hall plans"]
+    linked = "".join(f'<li><a href="/x">{i}</a></li>' for i in items)
+    page = f'<nav><ul>{linked}</ul></nav><article><h1><a href="/a">Short Title</a></h1><p>{BODY[0].replace("&", "&amp;")}</p><ul>{linked}</ul><p>{BODY[1]}</p></article>'
+    assert page_text(page) == "\n".join(["Short Title", BODY[0], *items, BODY[1]])
+    assert page_text(page.replace(f"<p>{BODY[1]}</p>", "")) == "\n".join(["Short Title", BODY[0], *items])
+
+
+def test_a_marked_box_does_not_hide_unmarked_paragraphs():
+    long = " ".join(BODY)
+    paragraphs = "".join(f"<p>{p}</p>" for p in (BODY[1], long, BODY[1], long))
+    page = f'<div class="text">A short note of the day.</div><div>{paragraphs}</div>'
+    assert page_text(page) == "\n".join(["A short note of the day.", BODY[1], long, BODY[1], long])
+
+
 def test_only_concealing_attributes_conceal():
     for attributes in ('data-title="A hidden world"', "title='hidden'", 'data-note="display: none"', 'data-hidden="no"', 'aria-hidden="false"'):
         assert page_text(PAGE.replace("<article>", f"<article {attributes}>")) == WANTED
