@@ -5,10 +5,9 @@ of ``block_words`` words. The mix takes whole blocks:
 
 1. Each source gets a target from its weight, limited to ``most`` times its size;
    what a limit leaves over is shared out again among the others.
-2. The mix is written in output shards. How many blocks of each source a shard
-   gets is drawn: Poisson counts scaled to the total of the source, which is a
-   multinomial draw that meets the targets.
-3. The slots of a source are numbered through all shards. An affine permutation of
+2. The mix is written in output shards. Each slot of a source falls into a shard by
+   its hash, so the counts of the shards are a multinomial draw that meets the targets.
+3. The slots of a source are numbered. An affine permutation of
    the source's block numbers turns a slot into a block, so every block comes once
    before any comes again. The last slot takes only the words still missing.
 4. Slots and blocks are joined by source and block number.
@@ -69,11 +68,6 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (3, 1, 2), sha
     )
 
 
-def _uniform(*key: Column) -> Column:
-    """A reproducible number in (0, 1) for a key."""
-    return (F.pmod(F.xxhash64(*key), F.lit(1 << 40)) + 0.5) / float(1 << 40)
-
-
 def _slots(plan: DataFrame, block_words: int, shards: int, seed: int) -> DataFrame:
     """``(shard, slot, source_no, block, take)``: the blocks that each output shard gets, and how many of their words."""
     size, wanted, slots = F.col("source_size"), F.round("target").cast("long"), F.col("slots")
@@ -84,19 +78,14 @@ def _slots(plan: DataFrame, block_words: int, shards: int, seed: int) -> DataFra
         plan.where("source_size > 0")
         .withColumn("wanted", wanted).withColumn("full", full).withColumn("blocks", blocks)
         .withColumn("slots", passes * blocks + F.ceil((wanted - passes * size) / block_words).cast("long"))
-        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     )
-    mean = slots / shards
-    normal = F.sqrt(-2 * F.log(_uniform(F.lit(seed), "source_no", "shard"))) * F.cos(2 * math.pi * _uniform(F.lit(seed + 1), "source_no", "shard"))
-    source = Window.partitionBy("source_no")
-    so_far = F.sum("draw").over(source.orderBy("shard").rowsBetween(Window.unboundedPreceding, 0))
-    up_to = F.round(slots * so_far / F.sum("draw").over(source)).cast("long")
+    edge = lambda part: F.floor(slots * part / shards).cast("long")  # one row holds the slots of a part, not of a source
     drawn = (
-        counted.withColumn("draw", F.greatest(F.lit(1e-6), mean + F.sqrt(mean) * normal))
-        .withColumn("end", up_to)
-        .withColumn("begin", F.coalesce(F.lag("end").over(source.orderBy("shard")), F.lit(0).cast("long")))
+        counted.withColumn("begin", edge(F.col("part"))).withColumn("end", edge(F.col("part") + 1))
         .where("end > begin")
         .withColumn("slot", F.explode(F.sequence(F.col("begin"), F.col("end") - 1)))
+        .withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), "source_no", "slot"), F.lit(shards)).cast("int"))
     )
     turn, place = F.floor(F.col("slot") / F.col("blocks")).cast("long"), F.col("slot") % F.col("blocks")
     factor = F.element_at(F.array(*[F.lit(p) for p in PRIMES]), (F.pmod(F.xxhash64(F.lit(seed), "source_no"), F.lit(len(PRIMES))) + 1).cast("int"))

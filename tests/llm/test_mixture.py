@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tandem.llm.mixture import mix_sources, source_targets
+from tandem.llm.mixture import _slots, mix_sources, source_targets
 
 
 def plain_targets(sizes, weights=(3, 1, 2), share=1.5, most=2.0):
@@ -55,6 +55,14 @@ def test_mix_meets_targets_with_whole_pieces(spark):
         assert abs(by_source[source] - target) <= 64
 
 
+def test_shards_are_drawn_for_each_slot_alone(spark):
+    plan = spark.createDataFrame([("a", 0, 3000, 3000.0)], "source string, source_no int, source_size long, target double")
+    rows = _slots(plan, block_words=10, shards=1000, seed=7).collect()
+    assert sorted(r["slot"] for r in rows) == list(range(300)) and sum(r["take"] for r in rows) == 3000
+    # 300 slots drawn over 1000 shards fill 259 of them on average, with a deviation of 6.
+    assert 235 <= len({r["shard"] for r in rows}) <= 283
+
+
 def test_empty_tables(spark):
     table = spark.createDataFrame([(1, "a", None)], "doc_id long, source string, text string")
     assert mix_sources(table).count() == 0
