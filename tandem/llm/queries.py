@@ -12,7 +12,17 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tandem.llm import chat, decontaminate, html_text, language, mixture, quality, repeats, secret_scan, simhash, top_k
+from tandem.llm import alignment, chat, decontaminate, html_text, language, mixture, quality, repeats, secret_scan, simhash, top_k, url_filter, whitening
+
+
+#: Which pages a crawl takes: verdict, host with all hosts below it, and start of the path.
+PAGE_RULES = [
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+]
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -109,3 +119,19 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 
     formatted = chat.format_conversations(chat.turn_events(turns))
     return formatted.select("conv_id", describe("formatted", "loss").alias("d")).select("conv_id", "d.*")
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level and a sentence-piece tokenizer divide every document, and how common its pairs of tokens are."""
+    return alignment.align(_table(spark, data_dir, "documents"), alignment.default_tokenizers())
+
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every web page allowed or blocked by rules, and where none fits by the links between hosts."""
+    return url_filter.judge_urls(_table(spark, data_dir, "pages"), PAGE_RULES)
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding vector along the eight leading principal components, each scaled to variance one."""
+    vectors = whitening.whole_vectors(_table(spark, data_dir, "embeddings"))
+    return whitening.whiten(vectors, whitening.fit(vectors, components=8))
