@@ -67,19 +67,19 @@ class LanguageModel:
         return self.languages[order[0]], float(chance[order[0]]), bool(close)
 
 
-def train(docs: DataFrame, rows_per_language: int = 2000, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
-    """Learn from labelled documents: about ``rows_per_language`` of each language, picked by a hash of the text.
+def train(docs: DataFrame, rows_per_language: int = 2000, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id") -> LanguageModel:
+    """Learn from labelled documents: about ``rows_per_language`` of each language, picked by a hash of id and text.
 
     Rows with a null text or language teach nothing. The n-grams are counted on the
     executors; the driver gets one number per language and bucket.
     """
-    known = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+    known = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("drawn"))
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([], np.zeros((0, 0)), np.zeros((BUCKETS, 0)), np.zeros(0))
     part = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, rows_per_language / sizes[lang]))])
-    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < part[F.col("lang")] * 1_000_003)
+    sample = known.where(F.pmod("drawn", F.lit(1_000_003)) < part[F.col("lang")] * 1_000_003).drop("drawn")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals: dict[str, np.ndarray] = {}

@@ -97,9 +97,11 @@ def train(docs: DataFrame, labels: DataFrame, rows_per_label: int = 1500, id_col
     """Learn from about ``rows_per_label`` labelled documents of each label (0 and 1), picked by a hash of the id.
 
     The features of the sample are computed on the executors and fitted on the
-    driver, which bounds what it receives. Without labelled rows every text scores 0.5.
+    driver, which bounds what it receives. A label given twice counts once, and of
+    documents with the same id the smallest text is read. Without labelled rows every
+    text scores 0.5.
     """
-    known = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("int").alias("label"))
+    known = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("int").alias("label")).distinct()
     sizes = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
     part = F.when(F.col("label") == 1, min(1.0, rows_per_label / sizes.get(1, 1))).otherwise(min(1.0, rows_per_label / sizes.get(0, 1)))
     sample = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < part * 1_000_003)
@@ -110,7 +112,9 @@ def train(docs: DataFrame, labels: DataFrame, rows_per_label: int = 1500, id_col
         return pd.DataFrame({"ids": [a.astype(np.int32).tobytes() for a, _ in pairs], "vals": [x.astype(np.float32).tobytes() for _, x in pairs]})
 
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    rows = texts.join(sample, "doc_id").select("doc_id", "label", features("text").alias("f")).select("doc_id", "label", "f.*").toPandas()
+    # The sample is small whatever the number of labels, so the texts stay where they are.
+    chosen = texts.join(F.broadcast(sample), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+    rows = chosen.select("doc_id", "label", features("text").alias("f")).select("doc_id", "label", "f.*").toPandas()
     if rows.empty:
         return FactorisationMachine(0.0, np.zeros(FEATURES, np.float32), np.zeros((FEATURES, 1), np.float32))
     rows = rows.sort_values(["doc_id", "label"])
