@@ -29,7 +29,7 @@ from tokenizers import Tokenizer
 from tandem.storage import stored
 
 #: Tokens aligned at a time, which bounds a task's memory.
-CHUNK = 500_000
+CHUNK = 200_000
 #: A pair is common when it makes up over one part in so many of all counts, so there are never more common pairs than this.
 COMMON_PAIRS = 1 << 20
 #: Links of a group that are listed one by one; larger groups are first reduced to their different tokens.
@@ -98,6 +98,17 @@ class TokenizerPair:
         tokenizer.encode_special_tokens = True
         return tokenizer
 
+    @cached_property
+    def packed(self) -> tuple[type, type]:
+        """The smallest number types that hold the ids of each side."""
+        return tuple(np.uint16 if len(side) <= 1 << 16 else np.uint32 for side in (self.first_bytes, self.second_bytes))
+
+    @cached_property
+    def written(self) -> np.ndarray:
+        """Every id as text, followed by a comma, by a bar and by a semicolon: one row for each sign."""
+        ids = range(max(len(self.first_bytes), len(self.second_bytes)))
+        return np.array([[f"{i}{sign}" for i in ids] for sign in ",|;"], dtype=object)
+
     def encode(self, text: str | None) -> tuple[list[int], list[int]]:
         """Ids of both sides for a text after one space; none when it is empty or either side does not give back its bytes."""
         if not text:
@@ -142,72 +153,83 @@ class Groups:
         single = (self.n_a == 1) & (self.n_b == 1)
         single[single] = pair.same_bytes[a[self.from_a[single]]] == b[self.from_b[single]]
         self.exact = single
-        self.same_bytes = pair.same_bytes
+        self.same_bytes, self.written = pair.same_bytes, pair.written
 
     def links(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """``(doc, pair, times)`` for each different pair of a document; ``pair`` is ``first id * second size + second id``.
+        """``(doc, pair, times)`` for each different pair of a document.
 
-        A pair of ids with the same bytes is written as ``-1 - first id``.
+        ``pair`` is the first side's id for ids with the same bytes, and else
+        ``first id * second size + second id`` after all of these.
         """
-        found = [(self.doc[self.exact], -1 - self.a[self.from_a[self.exact]], np.ones(self.exact.sum(), dtype=np.int64))]
+        firsts = len(self.same_bytes)
+        every = firsts * (self.second_size + 1)  # so many pairs there are
+        found, times = [self.doc[self.exact] * every + self.a[self.from_a[self.exact]]], []
+
+        def add(group: np.ndarray, ids_a: np.ndarray, ids_b: np.ndarray) -> None:
+            found.append(self.doc[group] * every + np.where(self.same_bytes[ids_a] == ids_b, ids_a, firsts + ids_a * self.second_size + ids_b))
+
         rest = np.flatnonzero(~self.exact)
         sizes = self.n_a[rest] * self.n_b[rest]
-        for g in rest[sizes > LISTED]:
-            ids_a, times_a = np.unique(self.a[self.from_a[g] : self.from_a[g] + self.n_a[g]], return_counts=True)
-            ids_b, times_b = np.unique(self.b[self.from_b[g] : self.from_b[g] + self.n_b[g]], return_counts=True)
-            found.append((np.full(len(ids_a) * len(ids_b), self.doc[g]), *self._pairs(np.repeat(ids_a, len(ids_b)), np.tile(ids_b, len(ids_a)), np.outer(times_a, times_b).ravel())))
-        rest, sizes = rest[sizes <= LISTED], sizes[sizes <= LISTED]
+        large, rest, sizes = rest[sizes > LISTED], rest[sizes <= LISTED], sizes[sizes <= LISTED]
         group = np.repeat(rest, sizes)
         place = np.arange(len(group)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        ids_a = self.a[self.from_a[group] + place // self.n_b[group]]
-        ids_b = self.b[self.from_b[group] + place % self.n_b[group]]
-        found.append((self.doc[group], *self._pairs(ids_a, ids_b, np.ones(len(group), dtype=np.int64))))
-        doc, pair, times = (np.concatenate(x) for x in zip(*found))
-        order = np.lexsort((pair, doc))
-        doc, pair, times = doc[order], pair[order], times[order]
-        first = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (pair[1:] != pair[:-1])][: len(doc)])
-        return doc[first], pair[first], np.add.reduceat(times, first) if len(first) else times
-
-    def _pairs(self, ids_a: np.ndarray, ids_b: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return np.where(self.same_bytes[ids_a] == ids_b, -1 - ids_a, ids_a * self.second_size + ids_b), times
+        row, column = np.divmod(place, self.n_b[group])
+        add(group, self.a[self.from_a[group] + row], self.b[self.from_b[group] + column])
+        if not len(large):
+            keys = np.sort(np.concatenate(found))
+            first = np.flatnonzero(np.diff(keys, prepend=-1))
+            return *np.divmod(keys[first], every), np.diff(first, append=len(keys))
+        times.append(np.ones(sum(map(len, found)), dtype=np.int64))
+        for g in large:
+            ids_a, times_a = np.unique(self.a[self.from_a[g] : self.from_a[g] + self.n_a[g]], return_counts=True)
+            ids_b, times_b = np.unique(self.b[self.from_b[g] : self.from_b[g] + self.n_b[g]], return_counts=True)
+            add(np.full(len(ids_a) * len(ids_b), g), np.repeat(ids_a, len(ids_b)), np.tile(ids_b, len(ids_a)))
+            times.append(np.outer(times_a, times_b).ravel())
+        keys, place = np.unique(np.concatenate(found), return_inverse=True)
+        summed = np.zeros(len(keys), dtype=np.int64)
+        np.add.at(summed, place, np.concatenate(times))
+        return *np.divmod(keys, every), summed
 
     def listings(self, docs: int) -> list[str]:
         """The groups of each document as ``a1,a2|b1;a3|b2``: ids of the first side, then of the second."""
-        last_a = np.r_[self.of_a[1:] != self.of_a[:-1], True]
-        last_b = np.r_[self.of_b[1:] != self.of_b[:-1], True]
+        last_a = np.diff(self.of_a, append=-1) != 0
+        last_b = np.diff(self.of_b, append=-1) != 0
         order = np.argsort(np.concatenate([2 * self.of_a, 2 * self.of_b + 1]), kind="stable")
-        ids = np.concatenate([self.a, self.b])[order].tolist()
-        signs = np.concatenate([np.where(last_a, "|", ","), np.where(last_b, ";", ",")])[order].tolist()
+        parts = np.concatenate([self.written[last_a.astype(int), self.a], self.written[2 * last_b, self.b]])[order].tolist()
         ends = np.cumsum(np.bincount(self.doc, self.n_a + self.n_b, minlength=docs).astype(np.int64)).tolist()
-        parts = [f"{i}{s}" for i, s in zip(ids, signs)]
         return ["".join(parts[begin:end])[:-1] for begin, end in zip([0, *ends], ends)]
 
 
 def _chunks(batch: pa.RecordBatch, pair: TokenizerPair) -> Iterator[tuple[int, int, Groups]]:
     """``(first row, rows, groups)`` for runs of rows that hold about ``CHUNK`` tokens, or one longer row."""
-    side = lambda name: (np.diff(offsets := batch[name].offsets.to_numpy()), batch[name].values.to_numpy().astype(np.int64)[offsets[0] : offsets[-1]])
-    (n_a, a), (n_b, b) = side("a"), side("b")
-    to_a, to_b = np.r_[0, np.cumsum(n_a)], np.r_[0, np.cumsum(n_b)]
-    row = 0
-    while row < len(n_a):
-        end = max(row + 1, int(np.searchsorted(to_a, to_a[row] + CHUNK, side="right")) - 1)
-        docs = np.repeat(np.arange(end - row), n_a[row:end])
-        yield row, end - row, Groups(pair, a[to_a[row] : to_a[end]], b[to_b[row] : to_b[end]], docs)
+    offsets, ids = {}, {}
+    for name, kind in zip("ab", pair.packed):
+        _, ends, data = batch[name].buffers()
+        offsets[name] = np.frombuffer(ends, dtype=np.int32)[batch[name].offset :][: len(batch) + 1] // kind().itemsize
+        ids[name] = np.frombuffer(data or b"", dtype=np.uint8)[: offsets[name][-1] * kind().itemsize].view(kind)
+    row, rows = 0, len(batch)
+    while row < rows:
+        end = max(row + 1, int(np.searchsorted(offsets["a"], offsets["a"][row] + CHUNK, side="right")) - 1)
+        a, b = (ids[name][offsets[name][row] : offsets[name][end]].astype(np.int64) for name in "ab")
+        docs = np.repeat(np.arange(end - row), np.diff(offsets["a"][row : end + 1]))
+        yield row, end - row, Groups(pair, a, b, docs)
         row = end
 
 
 def tokenize(docs: DataFrame, pair: TokenizerPair, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(row, doc_id, a, b)``: the ids of both tokenizers for every text; ``row`` numbers the rows of one run."""
+    """``(row, doc_id, a, b)``: the packed ids of both tokenizers for every text; ``row`` numbers the rows of one run."""
     shared = docs.sparkSession.sparkContext.broadcast(pair)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = [shared.value.encode(text.as_py()) for text in batch["text"]]
-            sides = [pa.array([x[i] for x in ids], pa.list_(pa.int32())) for i in (0, 1)]
-            yield pa.RecordBatch.from_arrays([batch["row"], batch["doc_id"], *sides], ["row", "doc_id", "a", "b"])
+            ids = ([], [])
+            for text in batch["text"]:
+                for side, kind, found in zip(ids, shared.value.packed, shared.value.encode(text.as_py())):
+                    side.append(np.array(found, dtype=kind).tobytes())
+            yield pa.RecordBatch.from_arrays([batch["row"], batch["doc_id"], *(pa.array(side, pa.binary()) for side in ids)], ["row", "doc_id", "a", "b"])
 
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return texts.mapInArrow(encode, "row long, doc_id long, a array<int>, b array<int>")
+    return texts.mapInArrow(encode, "row long, doc_id long, a binary, b binary")
 
 
 def pair_counts(tokens: DataFrame, pair: TokenizerPair) -> DataFrame:
@@ -220,10 +242,10 @@ def pair_counts(tokens: DataFrame, pair: TokenizerPair) -> DataFrame:
         for batch in batches:
             for _, _, groups in _chunks(batch, shared.value):
                 _, pairs, _ = groups.links()
-                vector += np.bincount(-1 - pairs[pairs < 0], minlength=len(vector))
-                yield rows(*np.unique(pairs[pairs >= 0], return_counts=True))
+                vector += np.bincount(pairs[pairs < len(vector)], minlength=len(vector))
+                yield rows(*np.unique(pairs[pairs >= len(vector)], return_counts=True))
         seen = np.flatnonzero(vector)
-        yield rows(-1 - seen, vector[seen])
+        yield rows(seen, vector[seen])
 
     return tokens.select("a", "b").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
 
@@ -244,13 +266,14 @@ def align(docs: DataFrame, pair: TokenizerPair, id_col: str = "doc_id", text_col
     spark = docs.sparkSession
     tokens = stored(tokenize(docs, pair, id_col, text_col), "tokens")
     counts = stored(pair_counts(tokens, pair), "token_pairs")
-    second = len(pair.second_bytes)
-    first_id = F.when(F.col("pair") < 0, -1 - F.col("pair")).otherwise(F.floor(F.col("pair") / F.lit(second)))
-    best = np.zeros(len(pair.first_bytes), dtype=np.int64)  # three tables bounded by the vocabulary and COMMON_PAIRS
-    exact = np.zeros(len(pair.first_bytes), dtype=np.int64)
-    top = counts.groupBy(first_id.alias("id")).agg(F.max("n").alias("n"), F.max(F.when(F.col("pair") < 0, F.col("n"))).alias("same")).toPandas()
+    firsts, second = len(pair.first_bytes), len(pair.second_bytes)
+    same = F.col("pair") < firsts
+    first_id = F.when(same, F.col("pair")).otherwise(F.floor((F.col("pair") - firsts) / F.lit(second)))
+    best = np.zeros(firsts, dtype=np.int64)  # three tables bounded by the vocabulary and COMMON_PAIRS
+    exact = np.zeros(firsts, dtype=np.int64)
+    top = counts.groupBy(first_id.alias("id")).agg(F.max("n").alias("n"), F.max(F.when(same, F.col("n"))).alias("same")).toPandas()
     best[top["id"]], exact[top["id"]] = top["n"], top["same"].fillna(0)
-    others = counts.where("pair >= 0")
+    others = counts.where(~same)
     total = others.agg(F.sum("n")).first()[0] or 0
     is_common = F.col("n") * COMMON_PAIRS > F.lit(total)
     common = others.where(is_common).toPandas().sort_values("pair")
@@ -265,8 +288,8 @@ def align(docs: DataFrame, pair: TokenizerPair, id_col: str = "doc_id", text_col
             for begin, rows, groups in _chunks(batch, shared.value):
                 doc, pairs, times = groups.links()
                 add = lambda at, weights: np.bincount(at, weights, minlength=rows).astype(np.int64)
-                same = pairs < 0
-                ids = np.where(same, -1 - pairs, pairs // second)
+                same = pairs < firsts
+                ids = np.where(same, pairs, (pairs - firsts) // second)
                 place = np.minimum(np.searchsorted(pairs_known, pairs), max(0, len(pairs_known) - 1))
                 found = ~same & (pairs_known[place] == pairs) if len(pairs_known) else np.zeros(len(pairs), dtype=bool)
                 n = np.zeros(len(pairs), dtype=np.int64)
