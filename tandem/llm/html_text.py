@@ -36,15 +36,21 @@ FURNITURE_NAMES = frozenset(
     "subscribe signup login search breadcrumb breadcrumbs pagination pager popup modal overlay widget toolbar copyright hidden complementary "
     "contentinfo dialog".split()
 )
+#: A name with one of these as its first or last part says how the whole page is laid out: "no-sidebar", "search-page".
+LAYOUT_FIRST, LAYOUT_LAST = frozenset("has no with without".split()), frozenset("page layout".split())
 CONTENT_NAMES = frozenset("article content main post entry story body text maincontent articlebody".split())
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^<>"']++|"[^"<]*+"|'[^'<]*+'|["'])*+)>|<[!?/][^>]*+>""", re.DOTALL)
-_NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_NAMED = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([^\s"'=<>/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++)))?""")
 _MAY_CONCEAL = re.compile(r"hidden|display", re.IGNORECASE)
 _NOT_SHOWN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+_FORM = re.compile(r"<form\b", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
+#: A form with so many words of text and no other text on its page is taken for the page itself.
+FORM_WORDS = 40
+
 #: Blocks labelled by hand. Columns: words and link share of the block, of the one before and of the one after; mark of the
 #: elements around it (1 content, -1 furniture, 0 neither); whether the page marks its content, that is, most of the words outside
 #: links and furniture; kind of block (2 heading, 1 list item, 0 other); 1 if it is main text.
@@ -134,16 +140,18 @@ def _concealed(attributes: str) -> bool:
     return "hidden" in values or values.get("aria-hidden", "").strip().lower() == "true" or bool(_NOT_SHOWN.search(values.get("style", "")))
 
 
-def _mark(tag: str, attributes: str, around: int) -> int:
+def _mark(tag: str, attributes: str, around: int, furniture_tags: frozenset[str] = FURNITURE_TAGS) -> int:
     """What an element says about its content, given the mark around it; furniture stays furniture."""
-    if around < 0 or tag in FURNITURE_TAGS or _concealed(attributes):
+    if around < 0 or tag in furniture_tags or _concealed(attributes):
         return -1
     if tag in CONTENT_TAGS:
         around = 1
     if tag in ("body", "html") or not attributes.strip():
         return -1 if tag == "header" and around == 0 else around
-    names = {p.lower() for m in _NAMED.finditer(attributes) for p in _NAME_PART.findall(m[1] or m[2] or m[3] or "")}
-    content, furniture = bool(names & CONTENT_NAMES), bool(names & FURNITURE_NAMES)
+    given = [[p.lower() for p in _NAME_PART.findall(name)] for m in _NAMED.finditer(attributes) for name in (m[1] or m[2] or m[3] or "").split()]
+    content = any(not CONTENT_NAMES.isdisjoint(parts) for parts in given)
+    names = {p for parts in given if parts and parts[0] not in LAYOUT_FIRST and parts[-1] not in LAYOUT_LAST for p in parts}
+    furniture = bool(names & FURNITURE_NAMES)
     if furniture and (not content or names & {"comment", "comments", "ad", "ads", "related"}):
         return -1
     if (tag == "header" or "header" in names) and around == 0 and not content:
@@ -151,7 +159,7 @@ def _mark(tag: str, attributes: str, around: int) -> int:
     return 1 if content else around
 
 
-def blocks(html: str) -> list[Block]:
+def blocks(html: str, furniture_tags: frozenset[str] = FURNITURE_TAGS) -> list[Block]:
     """The text blocks of a page in order. Character references are decoded and white space becomes one space."""
     found: list[Block] = []
     parts: list[tuple[str, bool]] = []
@@ -179,7 +187,7 @@ def blocks(html: str) -> list[Block]:
                 if depth:
                     del stack[depth:]
             elif name not in VOID_TAGS and name not in ("p", "hr"):
-                stack.append((name, _mark(name, tag[3], stack[-1][1]), KINDS.get(name, stack[-1][2])))
+                stack.append((name, _mark(name, tag[3], stack[-1][1], furniture_tags), KINDS.get(name, stack[-1][2])))
             elif name == "p" and tag[3].strip() and _mark(name, tag[3], stack[-1][1]) < 0:
                 stack.append((name, -1, stack[-1][2]))
         elif name == "a":
@@ -237,13 +245,26 @@ def decide(tree: tuple | int, row: np.ndarray) -> int:
     return tree
 
 
-def page_text(html: str | None) -> str:
-    """Main text of one page, its blocks joined by line feeds."""
-    page = blocks(html or "")
+def _main_text(page: list[Block]) -> str:
     tree = main_text_tree()
     return "\n".join(b.text for b, row in zip(page, block_features(page).tolist()) if decide(tree, row))
 
 
+def page_text(html: str | None) -> str:
+    """Main text of one page, its blocks joined by line feeds.
+
+    Some pages are one form as a whole. So where nothing else is main text, a form may
+    hold it, if it marks an article or has ``FORM_WORDS`` words of text.
+    """
+    html = html or ""
+    found = _main_text(blocks(html))
+    if found or not _FORM.search(html):
+        return found
+    page = blocks(html, FURNITURE_TAGS - {"form"})
+    inside = _main_text(page)
+    return inside if any(b.mark > 0 for b in page) or inside.count(" ") >= FORM_WORDS else ""
+
+
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``(page_id, url, text)`` for every row; a null or empty page, and one without main text, gives an empty text."""
 

@@ -1,5 +1,7 @@
 """Main text of made-up web pages."""
 
+import pytest
+
 from tandem.llm.html_text import extract_main_text, page_text
 
 BODY = ["The town council met on Tuesday evening to discuss the new bridge over the river & its cost.", "Work starts in spring, and the road will stay closed until the end of the summer at least."]
@@ -50,3 +52,27 @@ def test_odd_pages(spark):
     assert found[6] == found[7] == WANTED
     assert found[8].count("\n") == 4_999
     assert extract_main_text(table.limit(0)).count() == 0
+
+
+WORDS = "The bridge over the river was closed on Monday after engineers found cracks in two of its pillars, and repairs will take until spring. " * 3
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<form action='/'><nav><a href=/>Home</a></nav><article><h1>Bridge</h1><p>{}</p></article></form>",
+        "<form id=aspnet><h1>Bridge</h1><p>{}</p><input type=hidden></form>",
+        "<div class='layout has-sidebar'><article><h1>Bridge</h1><p>{}</p></article></div>",
+        "<div class='page no-sidebar'><h1>Bridge</h1><p>{}</p></div>",
+        "<div id='search-page'><h1>Bridge</h1><p>{}</p></div>",
+        "<div data-id='widget-7'><article><h1>Bridge</h1><p>{}</p></article></div>",
+        "<article data-role='share'><h1>Bridge</h1><p>{}</p></article>",
+    ],
+)
+def test_what_wraps_a_whole_page_does_not_hide_its_article(page):
+    furniture = "<div class='sidebar'><p>Read our other stories about bridges and roads.</p></div><footer>All rights reserved by us.</footer>"
+    assert page_text(page.format(WORDS) + furniture) == f"Bridge\n{WORDS.strip()}"
+
+
+def test_a_form_beside_no_article_gives_no_text():
+    assert page_text("<nav><a href=/>Home</a></nav><form><h2>Log in</h2><label>Name</label><input><button>Go</button></form>") == ""

@@ -31,3 +31,15 @@ def test_every_stage_takes_effect_and_keeps_clean_documents(spark, tmp_path):
     assert "hunter2" not in next(r["text"] for r in kept if r["doc_id"] == 304)
     mix = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r["doc_id"] for r in mix} <= ids and {r["source"] for r in mix} == {"web", "books", None}
+
+
+def test_documents_without_language_labels_stay(spark):
+    docs = spark.createDataFrame([(1, "one", None), (2, None, None)], "doc_id long, text string, lang string")
+    assert corpus_pipeline.keep_identified_languages(spark, docs, "").count() == 2
+
+
+def test_every_stage_takes_an_empty_table(spark, tmp_path):
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
+    spark.createDataFrame([(1, QUESTION)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs, str(tmp_path)).count() == 0, name
