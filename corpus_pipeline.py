@@ -22,8 +22,15 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts without letters and those that speak for no language; fill in missing language labels."""
-    found = language.language_column(docs, language.train(docs))
+    """Drop texts without letters and those that speak for no language; fill in missing language labels.
+
+    Languages are learned from the labels that the documents have. Where none has a
+    label (or there are no documents), nothing can be told and all documents stay.
+    """
+    model = language.train(docs)
+    if not model.languages:
+        return docs
+    found = language.language_column(docs, model)
     return (
         docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), found.alias("found"))
         .where((F.col("found.lang_pred") != language.NONE) & ~F.col("found.ambiguous"))
