@@ -51,3 +51,8 @@ def shingle_array(text: Column, k: int = 9, compat: bool = False) -> Column:
         ).otherwise(F.array().cast("array<string>"))
         grams = F.concat(grams, head)
     return F.array_sort(F.array_distinct(grams))
+
+
+def words(text: Column) -> Column:
+    """The cleaned text split at runs of white space; null for a null text."""
+    return F.filter(F.split(clean_text(text), r"[\p{Z}\x09-\x0D\x1C-\x1F\x85]+"), lambda w: w != "")

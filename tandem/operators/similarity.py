@@ -64,9 +64,12 @@ class Corpus:
     """A shingled document collection grouped into distinct shingle sets.
 
     ``members``: ``(doc_id, set_id)`` for every document with at least one
-    shingle. ``sets``: ``(set_id, set_size, n_shingles, shingles)`` where
+    shingle. ``sets``: ``(set_id, set_size, n_shingles, shingles, hashes)`` where
     ``set_id`` is the smallest member id. Every later step reads them, so both are
     stored as Parquet: steps that need ids or sizes alone never read the shingles.
+
+    Sets are compared by ``hashes``, the shingles as 64-bit numbers, a third of their
+    size. Two shingles of a pair of sets share one with a chance of about one in 10^15.
     """
 
     members: DataFrame
@@ -119,7 +122,7 @@ def build_corpus(shingled: DataFrame) -> Corpus:
             F.any_value("n_shingles").alias("n_shingles"),
             F.any_value("shingles").alias("shingles"),
         )
-        sets = stored(sets, "shingle_sets")
+        sets = stored(sets.withColumn("hashes", F.transform("shingles", lambda s: F.xxhash64(s))), "shingle_sets")
         members = nonempty.select("doc_id", "_key").join(sets.select("_key", "set_id"), "_key").select("doc_id", "set_id")
         members = stored(members, "shingle_set_members")
     finally:
@@ -296,12 +299,14 @@ def expand_pairs(corpus: Corpus, set_pairs: DataFrame, within: dict[str, Column]
 
 
 def set_jaccard(corpus: Corpus, set_pairs: DataFrame) -> DataFrame:
-    """Add ``n_a``, ``n_b``, ``n_common`` and ``jaccard`` to ``(set_a, set_b, ...)`` pairs."""
-    sa = corpus.sets.select(F.col("set_id").alias("set_a"), F.col("shingles").alias("_sa"), F.col("n_shingles").alias("n_a"))
-    sb = corpus.sets.select(F.col("set_id").alias("set_b"), F.col("shingles").alias("_sb"), F.col("n_shingles").alias("n_b"))
+    """Add ``n_a``, ``n_b``, ``n_common`` and ``jaccard`` to ``(set_a, set_b, ...)`` pairs.
+
+    Sets are compared by their hashes, so no pair takes texts along.
+    """
+    side = lambda i: corpus.sets.select(F.col("set_id").alias(f"set_{i}"), F.col("hashes").alias(f"_s{i}"), F.col("n_shingles").alias(f"n_{i}"))
     return (
-        set_pairs.join(sa, "set_a")
-        .join(sb, "set_b")
+        set_pairs.join(side("a"), "set_a")
+        .join(side("b"), "set_b")
         .withColumn("n_common", F.size(F.array_intersect("_sa", "_sb")).cast("int"))
         .withColumn("jaccard", F.col("n_common") / (F.col("n_a") + F.col("n_b") - F.col("n_common")))
         .drop("_sa", "_sb")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tandem.operators import similarity as sim
-from tandem.operators.exact import similar_set_pairs
+from tandem.operators.exact import quoted_set_pairs, similar_set_pairs
 from tandem.operators.graph import connected_components
 from tandem.operators.quality import DEFAULT_CONFIGS, banding_sweep, error_rates
 from tandem.operators.ranking import global_rank
@@ -245,6 +245,21 @@ def true_similar_posts(spark: SparkSession, data_dir: str, threshold: float = TH
     )
 
 
+def quoted_posts(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD, store: str | None = None) -> DataFrame:
+    """Posts that a longer post contains almost whole: ``(quoted_id, quoting_id, containment, jaccard)``.
+
+    ``containment`` is the share of the shorter post's shingles that the longer one
+    has, above ``threshold``. A headline quoted in a long post has a high containment
+    and a low Jaccard similarity. Posts with equally many shingles give no row.
+    """
+    corpus = post_corpus(spark, data_dir, store=store)
+    side = lambda i, name: corpus.members.select(F.col("doc_id").alias(name), F.col("set_id").alias(f"set_{i}"))
+    return (
+        quoted_set_pairs(corpus, threshold).join(side("a", "quoted_id"), "set_a").join(side("b", "quoting_id"), "set_b")
+        .select("quoted_id", "quoting_id", "containment", "jaccard")
+    )
+
+
 def lsh_error_rates(
     spark: SparkSession, data_dir: str, threshold: float = THRESHOLD, store: str | None = None, rows: int = ROWS, bands: int = BANDS
 ) -> DataFrame:

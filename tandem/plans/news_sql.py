@@ -213,3 +213,12 @@ SIMILARITY_RUN_SQL = (
        c.n_a IS NOT NULL AS is_candidate, t.n_a IS NOT NULL AS is_similar
 FROM cand_j c FULL JOIN true_pairs t USING (doc_a, doc_b)"""
 )
+
+QUOTED_POSTS_SQL = (
+    _POSTS
+    + """, shared AS (
+  SELECT a.doc_id AS quoted_id, b.doc_id AS quoting_id, a.n AS n_a, b.n AS n_b, len(list_intersect(a.shingles, b.shingles)) AS n_common
+  FROM shn a JOIN shn b ON a.n < b.n)
+SELECT quoted_id, quoting_id, n_common / n_a AS containment, n_common / (n_a + n_b - n_common) AS jaccard
+FROM shared WHERE n_common / n_a > {threshold}"""
+)
