@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from tandem.functions.hashing import PRIME, h32, hash_family
 from tandem.functions.text import shingle_array
-from tandem.storage import cut_lineage, stored
+from tandem.storage import cut_lineage, stored, table_exists
 
 NUM_HASHES = 143
 ROWS = 13
@@ -101,8 +101,7 @@ def load_corpus(spark, path: str) -> Corpus:
 
 def corpus_exists(spark, path: str) -> bool:
     """Whether ``path`` holds a completely written corpus."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/sets/_SUCCESS")
-    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
+    return table_exists(spark, f"{path.rstrip('/')}/sets")
 
 
 def build_corpus(shingled: DataFrame) -> Corpus:

@@ -21,7 +21,7 @@ from tandem.operators.ranking import global_rank
 from tandem.operators.skew import join_groups
 from tandem.sources import readers
 from tandem.sources.writers import write_table
-from tandem.storage import scratch_folder, stored
+from tandem.storage import scratch_folder, stored, table_exists
 
 THRESHOLD = sim.THRESHOLD
 ROWS = sim.ROWS
@@ -58,6 +58,16 @@ def post_corpus(spark: SparkSession, data_dir: str, k: int = 9, store: str | Non
     return sim.save_corpus(corpus, store) if store else corpus
 
 
+def set_signatures(corpus: sim.Corpus, store: str | None = None) -> DataFrame:
+    """``(set_id, signature)`` of every shingle set; with ``store`` signed once and kept there beside the corpus."""
+    if store is None:
+        return sim.set_signatures(corpus)
+    spark, path = corpus.sets.sparkSession, f"{store.rstrip('/')}/signatures"
+    if table_exists(spark, path):
+        return spark.read.parquet(path)
+    return write_table(sim.minhash_signatures(corpus.sets, "set_id"), path)
+
+
 # --- reading and cleaning ----------------------------------------------------
 
 
@@ -185,7 +195,7 @@ def approx_similar_posts(spark: SparkSession, data_dir: str, threshold: float =
     Every returned pair is verified exactly; pairs LSH misses are not returned.
     """
     corpus = post_corpus(spark, data_dir, store=store)
-    verified = sim.verified_set_pairs(corpus, sim.set_signatures(corpus), threshold)
+    verified = sim.verified_set_pairs(corpus, set_signatures(corpus, store), threshold)
     return sim.expand_pairs(corpus, verified, {"jaccard": F.lit(1.0)})
 
 
@@ -210,7 +220,7 @@ def similar_posts(
     corpus = post_corpus(spark, data_dir, store=store)
     asked = _probes(spark, data_dir, probes)
     sets = corpus.members.join(asked, F.col("doc_id") == F.col("probe_id"), "left_semi").select("set_id")
-    near = sim.set_jaccard(corpus, sim.lsh_pairs_of(sim.set_signatures(corpus), sets, rows, bands))
+    near = sim.set_jaccard(corpus, sim.lsh_pairs_of(set_signatures(corpus, store), sets, rows, bands))
     return sim.similar_to_probes(corpus, near.where(F.col("jaccard") > threshold).select("set_a", "set_b", "jaccard"), asked)
 
 
@@ -265,7 +275,7 @@ def lsh_error_rates(
 ) -> DataFrame:
     """LSH false positives and misses against exact similarity, over all posts."""
     corpus = post_corpus(spark, data_dir, store=store)
-    candidates = sim.lsh_set_pairs(sim.set_signatures(corpus), rows, bands)
+    candidates = sim.lsh_set_pairs(set_signatures(corpus, store), rows, bands)
     return error_rates(corpus, candidates, similar_set_pairs(corpus, threshold), threshold)
 
 
@@ -452,14 +462,12 @@ def similar_pairs_job(
 ) -> DataFrame:
     """Whole similarity job: signatures, LSH candidates, pairs ranked by signature agreement.
 
-    The signatures are written beside the result so lookups and error-rate
-    runs can reuse them.
+    The shingled posts and their signatures are kept under ``out_root``. Lookups and
+    error rates that get this folder as their ``store`` read them from there.
     """
-    out = out_root.rstrip("/") if out_root else scratch_folder(spark, "similar_pairs_job")
-    corpus = post_corpus(spark, data_dir)
-    set_sigs = sim.set_signatures(corpus)
-    write_table(sim.doc_signatures(corpus, set_sigs), f"{out}/signatures")
-    return _ranked_pairs(corpus, set_sigs, rows, bands)
+    store = out_root or scratch_folder(spark, "similar_pairs_job")
+    corpus = post_corpus(spark, data_dir, store=store)
+    return _ranked_pairs(corpus, set_signatures(corpus, store), rows, bands)
 
 
 def similarity_run_from_file(
@@ -470,16 +478,17 @@ def similarity_run_from_file(
 
     Returns the pairs that LSH proposes or that are truly similar. Posts are
     shingled and signed once; all later steps read what was stored. Written under
-    the output folder: ``rejected`` (unreadable lines), ``corpus``, ``signatures``,
-    ``candidates`` (ranked by signature agreement), ``lookup`` (similar candidates
-    of the posts in ``probes``, by default of the 20 smallest ids) and ``error_rates``.
+    the output folder: ``rejected`` (unreadable lines), ``corpus`` (with the signatures; a
+    ``store`` for other jobs), ``candidates`` (files in order of rank, best signature
+    agreement first), ``lookup`` (similar candidates of the posts in ``probes``, by
+    default of the 20 smallest ids) and ``error_rates``.
     """
     out = out_root.rstrip("/") if out_root else scratch_folder(spark, "similarity_run")
     posts = readers.read_documents(spark, path, fmt="json", quarantine_path=f"{out}/rejected", time_field="collected_at")
     docs = sim.latest_rows(posts, "doc_id", "collected_at").select("doc_id", "text")
     corpus = sim.save_corpus(sim.build_corpus(sim.shingle_documents(docs)), f"{out}/corpus")
-    signatures = write_table(sim.minhash_signatures(corpus.sets, "set_id"), f"{out}/signatures")
-    write_table(_ranked_pairs(corpus, signatures, rows, bands), f"{out}/candidates")
+    signatures = set_signatures(corpus, f"{out}/corpus")
+    write_table(_ranked_pairs(corpus, signatures, rows, bands).orderBy("rank"), f"{out}/candidates")
     candidates = stored(sim.set_jaccard(corpus, sim.lsh_set_pairs(signatures, rows, bands)).select("set_a", "set_b", "jaccard"), "scored_candidates")
     similar = stored(similar_set_pairs(corpus, threshold).select("set_a", "set_b", "jaccard"), "similar_sets")
     if probes is None:

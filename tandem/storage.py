@@ -38,6 +38,12 @@ def scratch_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/tandem/{job}/{run_stamp()}-{uuid.uuid4().hex[:8]}"
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a table whose write was completed."""
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+    return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` to the reliable checkpoint folder and cut its lineage.
 

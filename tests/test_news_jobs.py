@@ -58,6 +58,28 @@ def test_similarity_run_on_a_file(spark, sf0001):
     assert_same(spark.read.parquet(f"{folder}/out/candidates"), con, _sql(S.RANKED_CANDIDATE_POSTS_SQL))
 
 
+def test_stored_signatures_serve_lookup_and_error_rates(spark, sf0001, monkeypatch):
+    store = scratch_folder(spark, "test_signatures")
+    assert N.similar_pairs_job(spark, sf0001, out_root=store).count() > 0
+    lookup, rates = rows_of(N.article_lookup_job(spark, sf0001)), rows_of(N.lsh_error_rates(spark, sf0001))
+    monkeypatch.setattr(N.sim, "minhash_signatures", None)  # nothing is signed again
+    assert rows_of(N.article_lookup_job(spark, sf0001, store=store)) == lookup
+    assert rows_of(N.lsh_error_rates(spark, sf0001, store=store)) == rates
+
+
+def test_files_of_candidates_are_in_order_of_rank(spark, sf0001):
+    folder = scratch_folder(spark, "test_order")
+    spark.read.parquet(f"{sf0001}/news_posts.parquet").selectExpr("string(tweet_id) AS tweet_id", "collected_at", "text").write.json(f"{folder}/posts")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        N.similarity_run_from_file(spark, f"{folder}/posts", out_root=f"{folder}/out")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = sorted({r[0] for r in spark.read.parquet(f"{folder}/out/candidates").selectExpr("input_file_name()").collect()})
+    ranks = [r["rank"] for f in files for r in spark.read.parquet(f).collect()]
+    assert len(files) > 1 and ranks == list(range(1, len(ranks) + 1))
+
+
 def test_outlet_pairs_add_up_to_outlet_shares(spark, sf001):
     # A post may copy several outlets, so pair counts bound the per-outlet copies from above.
     pairs = N.outlet_pair_copy_counts(spark, sf001).groupBy("copier_outlet").sum("copies").collect()
