@@ -41,7 +41,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     return found.select(
         "doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
-        F.sha2(listed(F.filter("spans", lambda s: s["kind"] != "named")), 256).alias("base_sha256"), listed("spans").alias("spans"),
+        F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(*secret_scan.PATTERN_KINDS))), 256).alias("base_sha256"), listed("spans").alias("spans"),
     )
 
 
