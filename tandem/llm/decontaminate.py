@@ -1,15 +1,17 @@
-"""Finding benchmark questions in documents, re-parameterised ones too.
+"""Finding benchmark questions in documents, re-parameterised and edited ones too.
 
-Texts become templates: numbers, the units after them and names inside sentences
-are replaced by typed placeholders, and letters are lower-cased. Windows of five
-template words are hashed and joined with those of the benchmark, so a question
-is found again after its numbers or names were exchanged. As names show only by their
-capitals, windows are compared with the names left in too: that finds copies in
-capitals or lower case.
+Texts become templates: numbers, the units after them and names are replaced by typed
+placeholders, letters are lower-cased, and signs around words are left out. Windows of
+five template words are hashed and joined with those of the benchmark, so a question
+is found again after its numbers or names were exchanged. Any word with a capital counts as a
+name, and a run of them as one, so names of one and of two words agree. As capitals say
+nothing in texts that have only capitals or none, each text has a second, plain form
+with all its words.
 
-A document holds an item when at least 80 % of the item's windows occur in it in
-one place, and the slots are consistent there: wherever the item repeats a value,
-the document repeats the one that stands for it. Every place is judged by itself.
+A document holds an item when windows found in one place cover at least 80 % of the
+item's words in one of the forms, and the slots are consistent there: wherever the item
+repeats a value, the document repeats the one that stands for it. Every place is judged
+by itself.
 
 Everything is declared with DataFrame functions.
 """
@@ -32,18 +34,38 @@ UNITS = (
     "dollar", "euros", "euro", "cents", "cent", "percent", "degrees", "degree",
 )
 
+#: Numbers written as words. "One" is left out, as it is mostly a pronoun.
+NUMBER_WORDS = {
+    "two": 2, "three": 3, "four": 4, "five": 5, "six": 6, "seven": 7, "eight": 8, "nine": 9, "ten": 10, "eleven": 11, "twelve": 12, "thirteen": 13,
+    "fourteen": 14, "fifteen": 15, "sixteen": 16, "seventeen": 17, "eighteen": 18, "nineteen": 19, "twenty": 20, "thirty": 30, "forty": 40, "fifty": 50,
+    "sixty": 60, "seventy": 70, "eighty": 80, "ninety": 90,
+}
+
 NUMBER, UNIT, NAME = "⟨n⟩", "⟨u⟩", "⟨p⟩"
 
 #: Words that a document may have gained or lost inside a question.
 SLACK = 8
 
+_LETTER = r"\p{L}\p{M}\p{N}"
+
+
+def joined_names(text: Column) -> Column:
+    """The text with words that start with capitals and follow each other made one word."""
+    return F.regexp_replace(text, rf" (?=\p{{Lu}})(?<=(?<![{_LETTER}])\p{{Lu}}[{_LETTER}'’-]{{0,40}} )", "_")
+
+
+def _without_signs(text: Column) -> Column:
+    """The text without the signs before and after its words; words made of signs alone stay."""
+    edge = rf"[^{_LETTER}\x20\x09-\x0D]++"
+    return F.regexp_replace(text, rf"(?<![^\x20\x09-\x0D]){edge}(?=[{_LETTER}])|(?<=[{_LETTER}]){edge}(?![^\x20\x09-\x0D])", "")
+
 
 def template(text: Column, names: bool = True) -> Column:
     """The text with placeholders, for names only on demand; the number and order of its words stay."""
-    spaced = F.regexp_replace(text, r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+", " ")
-    # A capital after a letter, digit or comma and white space is inside a sentence, so it marks a name.
-    named = F.regexp_replace(spaced, r"(?<=[\p{L}\p{N},;] )\p{Lu}[\p{L}\p{M}'’-]*", NAME) if names else spaced
-    counted = F.regexp_replace(F.lower(named), r"\p{N}+(?:[.,:/]\p{N}+)*", NUMBER)
+    bare = _without_signs(text)
+    named = F.regexp_replace(bare, rf"(?<![{_LETTER}])\p{{Lu}}[{_LETTER}_'’-]*+", NAME) if names else bare
+    numbers = rf"\p{{N}}+(?:[.,:/]\p{{N}}+)*|(?<![{_LETTER}])(?:{'|'.join(NUMBER_WORDS)})(?![{_LETTER}])"
+    counted = F.regexp_replace(F.lower(named), numbers, NUMBER)
     units = "|".join(sorted((u.replace("$", r"\$") for u in UNITS), key=len, reverse=True))
     return F.regexp_replace(counted, rf"({NUMBER}{SPACE}?)(?:{units})(?![\p{{L}}\p{{N}}])", f"$1{UNIT}")
 
@@ -69,17 +91,23 @@ def _window_hashes(template_words: Column, width: int) -> Column:
     return _once(template_words, runs)
 
 
-def _both_forms(rows: DataFrame, text: str, width: int) -> DataFrame:
-    """The rows without ``text``, one for each window hash: ``place`` and ``hash``. Windows with names have a second hash, of their words."""
+def _windows(rows: DataFrame, text: str, width: int) -> DataFrame:
+    """The rows without ``text``, one for each window of each form: ``plain`` (with all words), ``place`` and ``hash``."""
     kept = [c for c in rows.columns if c != text]
-    hashes = lambda names: _window_hashes(words(template(F.col(text), names)), width)
+    none = F.array().cast("array<bigint>")
+    hashes = lambda form: F.coalesce(_window_hashes(words(form), width), none)
     return (
-        rows.select(*kept, hashes(True).alias("named"), hashes(False).alias("worded"))
-        .select(*kept, F.size("named").alias("n"), F.posexplode(F.concat("named", F.zip_with("worded", "named", F.nullif))).alias("i", "hash"))
-        .where("hash IS NOT NULL").select(*kept, (F.col("i") % F.col("n")).alias("place"), "hash")
+        rows.select(*kept, hashes(template(joined_names(F.col(text)))).alias("named"), hashes(template(F.col(text), names=False)).alias("worded"))
+        .select(*kept, F.size("named").alias("n"), F.posexplode(F.concat("named", "worded")).alias("i", "hash"))
+        .select(*kept, (F.col("i") >= F.col("n")).alias("plain"), F.when(F.col("i") >= F.col("n"), F.col("i") - F.col("n")).otherwise(F.col("i")).alias("place"), "hash")
     )
 
 
+def _covered(starts: Column, width: int) -> Column:
+    """The places of the words that windows with these starts cover."""
+    return F.array_distinct(F.flatten(F.transform(starts, lambda at: F.sequence(at, at + width - 1))))
+
+
 def _is_slot(word: Column) -> Column:
     return F.regexp_like(word, F.lit(f"{NUMBER}|{UNIT}|{NAME}"))
 
@@ -127,48 +155,60 @@ def find_benchmark_items(
 ) -> DataFrame:
     """``(doc_id, item_id, share, changed_slots)``: documents that hold a benchmark item, one row per pair.
 
-    ``share`` is the part of the item's windows found, ``changed_slots`` the number of
-    its values that the document exchanged, both at the place with the largest share.
+    ``share`` is the part of the item's words that windows found cover, ``changed_slots`` the
+    number of its values that the document exchanged, both at the place with the largest share.
     Items of fewer than ``width`` words, and those made of placeholders almost alone,
     are found only word for word, in any letter case.
-    The first word of a longer item is left out, as its capital says nothing. Null
+    The first word of a longer item is left out, as the text before it may run into it. Null
     and empty texts hold nothing; rows without an id are left out. Repeated document ids count as
     one document. Empty tables give an empty result.
     """
+    questions = benchmark.where(F.col(item_col).isNotNull()).select(F.col(item_col).alias("item_id"), F.col(item_text_col).alias("item_text"))
+    # The words of each item in both forms, and what stands for them.
     items = (
-        benchmark.where(F.col(item_col).isNotNull())
-        .select(F.col(item_col).alias("item_id"), F.col(item_text_col).alias("item_text"), F.transform(words(F.col(item_text_col)), F.lower).alias("item_words"),
-                words(template(F.col(item_text_col))).alias("marks"))
-        .withColumn("skip", F.when(F.size("marks") > width, 1).otherwise(0))
+        questions.select("item_id", F.explode(F.array(
+            F.struct(F.lit(False).alias("plain"), joined_names(F.col("item_text")).alias("form"), template(joined_names(F.col("item_text"))).alias("marked")),
+            F.struct(F.lit(True).alias("plain"), F.col("item_text").alias("form"), template(F.col("item_text"), names=False).alias("marked")),
+        )).alias("f"))
+        .select("item_id", "f.plain", F.transform(words(F.col("f.form")), F.lower).alias("item_words"), words(F.col("f.marked")).alias("marks"))
     )
+    # In the plain form names are no slots: they must stand there as they are.
+    names = F.when(F.upper("item_text") != F.col("item_text"), F.filter(
+        F.transform(words(F.col("item_text")), lambda w, i: F.when(F.regexp_like(_without_signs(w), F.lit(r"^\p{Lu}")), i)), lambda i: i.isNotNull()))
     telling = lambda at: F.size(F.filter(F.slice("marks", at + 1, width), lambda w: ~_is_slot(w))) >= 2
     item_windows = (
-        _both_forms(items.select("item_id", "marks", "skip", "item_text"), "item_text", width).withColumnRenamed("place", "at")
-        .where((F.col("at") >= F.col("skip")) & telling(F.col("at"))).select("item_id", "at", "hash")
+        _windows(questions, "item_text", width).withColumnRenamed("place", "at").join(items, ["item_id", "plain"])
+        .where((F.col("at") >= F.when(F.size("marks") > width, 1).otherwise(0)) & telling(F.col("at"))).select("item_id", "plain", "at", "hash").distinct()
+    )
+    sizes = (
+        item_windows.groupBy("item_id", "plain").agg(_covered(F.collect_set("at"), width).alias("covered"))
+        .join(questions.select("item_id", names.alias("names")), "item_id")
+        .select("item_id", "plain", F.size("covered").alias("n_words"), F.when(F.col("plain"), F.array_intersect("covered", "names")).alias("names"))
     )
-    sizes = item_windows.groupBy("item_id").agg(F.countDistinct("at").alias("windows"))
-    doc_windows = _both_forms(docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("doc_text")), "doc_text", width)
+    doc_windows = _windows(docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("doc_text")), "doc_text", width)
     # Hits of one occurrence differ little in shift, so they meet in a group of near shifts, whatever else the document holds.
     found = (
-        doc_windows.join(item_windows, "hash")
-        .select("doc_id", "item_id", "at", (F.col("place") - F.col("at")).alias("shift"))
+        doc_windows.join(item_windows, ["plain", "hash"])
+        .select("doc_id", "item_id", "plain", "at", (F.col("place") - F.col("at")).alias("shift"))
         .withColumn("near", F.floor((F.col("shift") - SLACK) / (2 * SLACK)))
         .withColumn("near", F.explode(F.array(F.col("near"), F.col("near") + 1)))
-        .groupBy("doc_id", "item_id", "near").agg(F.collect_set(F.struct("at", "shift")).alias("hits"))
-        .join(sizes, "item_id")
-        .where(F.size(F.array_distinct("hits.at")) >= share * F.col("windows"))
+        .groupBy("doc_id", "item_id", "plain", "near").agg(F.collect_set(F.struct("at", "shift")).alias("hits"))
+        .join(sizes, ["item_id", "plain"])
+        .where(F.size(_covered(F.array_distinct("hits.at"), width)) >= share * F.col("n_words"))
         .withColumn("places", F.explode(_alignments(F.col("hits"), F.col("near"), width)))
-        .withColumn("share", F.size("places") / F.col("windows"))
-        .where(F.col("share") >= share)
-        .groupBy("doc_id", "item_id").agg(F.collect_set(F.struct("share", "places")).alias("occurrences"))
+        .withColumn("covered", _covered(F.col("places.at"), width))
+        .withColumn("share", F.size("covered") / F.col("n_words"))
+        .where((F.col("share") >= share) & (F.col("names").isNull() | (F.size(F.array_except("names", "covered")) == 0)))
+        .groupBy("doc_id", "item_id", "plain").agg(F.collect_set(F.struct("share", "places")).alias("occurrences"))
     )
     # Only documents with enough windows are read again, for the values in the slots.
-    plain = lambda w: F.regexp_replace(w, r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")
+    digits = F.create_map(*[F.lit(x) for word, n in NUMBER_WORDS.items() for x in (word, str(n))])
+    bare = lambda w: _once(_without_signs(w), lambda v: F.coalesce(F.try_element_at(digits, v), v))
     values = lambda doc_words, h: F.filter(
         F.transform(F.sequence(F.lit(0), F.lit(width - 1)), lambda j: F.struct(
             F.get("marks", h["at"] + j).alias("mark"),
-            plain(F.get("item_words", h["at"] + j)).alias("item"),
-            plain(F.lower(F.get(doc_words, h["at"] + h["shift"] + j))).alias("doc"),
+            bare(F.get("item_words", h["at"] + j)).alias("item"),
+            bare(F.lower(F.get(doc_words, h["at"] + h["shift"] + j))).alias("doc"),
         )),
         lambda v: _is_slot(v["mark"]),
     )
@@ -177,10 +217,11 @@ def find_benchmark_items(
     ))
     read = lambda doc_words: F.transform("occurrences", lambda o: F.struct(o["share"].alias("share"), slots(doc_words, o["places"]).alias("slots")))
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("doc_text"))
-    short = _found_word_for_word(texts.where("doc_id IS NOT NULL"), items.join(sizes, "item_id", "left_anti"))
+    short = _found_word_for_word(texts.where("doc_id IS NOT NULL"), items.where("plain").join(sizes, "item_id", "left_anti"))
     judged = (
-        texts.join(found, "doc_id").join(items.select("item_id", "item_words", "marks"), "item_id")
-        .select("doc_id", "item_id", F.explode(_once(words(F.col("doc_text")), read)).alias("o"))
+        texts.join(found, "doc_id").join(items, ["item_id", "plain"])
+        .withColumn("form", F.when(F.col("plain"), F.col("doc_text")).otherwise(joined_names(F.col("doc_text"))))
+        .select("doc_id", "item_id", F.explode(_once(words(F.col("form")), read)).alias("o"))
         .where(F.size(F.array_distinct("o.slots.item")) == F.size("o.slots"))
         .select("doc_id", "item_id", "o.share", F.size(F.filter("o.slots", lambda v: v["item"] != v["doc"])).alias("changed_slots"))
         .groupBy("doc_id", "item_id")

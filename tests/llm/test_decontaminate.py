@@ -46,6 +46,19 @@ def test_letter_case_and_line_breaks_do_not_hide_an_item(spark):
     assert found_in(spark, copies) == {(0, 1): 0, (1, 1): 0, (2, 1): 0, (3, 1): 1}
 
 
+def test_small_edits_do_not_hide_an_item(spark):
+    text = ITEMS[0][1]
+    both = "John has 4 red apples in a basket. Peter has 7 more of them at home. How many apples does John have to buy so that both have equally many?"
+    copies = [
+        text.replace("apples for", "apples, for"), text.replace("12", "twelve"), text.replace("30 dollars", "$30"), text.replace("Maria", "Mary Ann"),
+        text.replace("then buys", "then quickly buys"), both.replace("John", "Anna").replace("Peter", "Mary Ann"), both.replace("4", "four").replace("7", "$12"),
+        text.replace("did Maria", "did Paul"),  # asks for somebody else
+    ]
+    docs = spark.createDataFrame(list(enumerate(copies)), "doc_id long, text string")
+    found = find_benchmark_items(docs, spark.createDataFrame([(1, text), (2, both)], "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(0, 1), (1, 1), (2, 1), (3, 1), (4, 1), (5, 2), (6, 2)}
+
+
 def test_items_without_telling_windows_are_found_word_for_word(spark):
     texts = [f"see 11 {ITEMS[2][1]} 19", ITEMS[2][1].replace("15", "16"), "a Short\none here", "one short", "short"]
     assert found_in(spark, texts) == {(0, 3): 0, (2, 4): 0}
