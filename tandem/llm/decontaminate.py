@@ -47,6 +47,7 @@ NUMBER, UNIT, NAME = "⟨n⟩", "⟨u⟩", "⟨p⟩"
 SLACK = 8
 
 _LETTER = r"\p{L}\p{M}\p{N}"
+_SIGN = r"!-/:-@\[-`{-~¡-¿‐-⁞₠-⃀、-】！-／：-？"
 
 
 def joined_names(text: Column) -> Column:
@@ -56,15 +57,15 @@ def joined_names(text: Column) -> Column:
 
 def _without_signs(text: Column) -> Column:
     """The text without the signs before and after its words; words made of signs alone stay."""
-    edge = rf"[^{_LETTER}\x20\x09-\x0D]++"
-    return F.regexp_replace(text, rf"(?<![^\x20\x09-\x0D]){edge}(?=[{_LETTER}])|(?<=[{_LETTER}]){edge}(?![^\x20\x09-\x0D])", "")
+    after, before = rf"(?<=[{_LETTER}])[{_SIGN}]++(?![^\x20\x09-\x0D])", rf"(?<![^\x20\x09-\x0D])[{_SIGN}]++(?=[{_LETTER}])"
+    return F.regexp_replace(text, rf"(?=[{_SIGN}])(?:{after}|{before})", "")
 
 
 def template(text: Column, names: bool = True) -> Column:
     """The text with placeholders, for names only on demand; the number and order of its words stay."""
     bare = _without_signs(text)
-    named = F.regexp_replace(bare, rf"(?<![{_LETTER}])\p{{Lu}}[{_LETTER}_'’-]*+", NAME) if names else bare
-    numbers = rf"\p{{N}}+(?:[.,:/]\p{{N}}+)*|(?<![{_LETTER}])(?:{'|'.join(NUMBER_WORDS)})(?![{_LETTER}])"
+    named = F.regexp_replace(bare, rf"(?=\p{{Lu}})(?<![{_LETTER}])\p{{Lu}}[{_LETTER}_'’-]*+", NAME) if names else bare
+    numbers = rf"\p{{N}}+(?:[.,:/]\p{{N}}+)*|(?=[efnst])(?<![{_LETTER}])(?:{'|'.join(NUMBER_WORDS)})(?![{_LETTER}])"
     counted = F.regexp_replace(F.lower(named), numbers, NUMBER)
     units = "|".join(sorted((u.replace("$", r"\$") for u in UNITS), key=len, reverse=True))
     return F.regexp_replace(counted, rf"({NUMBER}{SPACE}?)(?:{units})(?![\p{{L}}\p{{N}}])", f"$1{UNIT}")
