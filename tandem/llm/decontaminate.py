@@ -164,32 +164,33 @@ def find_benchmark_items(
     and empty texts hold nothing; rows without an id are left out. Repeated document ids count as
     one document. Empty tables give an empty result.
     """
-    questions = benchmark.where(F.col(item_col).isNotNull()).select(F.col(item_col).alias("item_id"), F.col(item_text_col).alias("item_text"))
-    # The words of each item in both forms, and what stands for them.
-    items = (
-        questions.select("item_id", F.explode(F.array(
-            F.struct(F.lit(False).alias("plain"), joined_names(F.col("item_text")).alias("form"), template(joined_names(F.col("item_text"))).alias("marked")),
-            F.struct(F.lit(True).alias("plain"), F.col("item_text").alias("form"), template(F.col("item_text"), names=False).alias("marked")),
-        )).alias("f"))
-        .select("item_id", "f.plain", F.transform(words(F.col("f.form")), F.lower).alias("item_words"), words(F.col("f.marked")).alias("marks"))
-    )
+    item_text = F.col(item_text_col)
     # In the plain form names are no slots: they must stand there as they are.
-    names = F.when(F.upper("item_text") != F.col("item_text"), F.filter(
-        F.transform(words(F.col("item_text")), lambda w, i: F.when(F.regexp_like(_without_signs(w), F.lit(r"^\p{Lu}")), i)), lambda i: i.isNotNull()))
+    is_name = lambda w: F.regexp_like(_without_signs(w), F.lit(r"^\p{Lu}"))
+    names = F.when(F.upper(item_text) != item_text, F.filter(F.transform(words(item_text), lambda w, i: F.when(is_name(w), i)), lambda i: i.isNotNull()))
+    questions = benchmark.where(F.col(item_col).isNotNull()).select(
+        F.col(item_col).alias("item_id"), item_text.alias("item_text"), names.alias("names"),
+        words(template(joined_names(item_text))).alias("named_marks"), words(template(item_text, names=False)).alias("plain_marks"),
+    )
+    marks = F.when(F.col("plain"), F.col("plain_marks")).otherwise(F.col("named_marks"))
+    items = questions.withColumn("plain", F.explode(F.array(F.lit(False), F.lit(True)))).select(
+        "item_id", "plain", marks.alias("marks"),
+        F.transform(words(F.when(F.col("plain"), F.col("item_text")).otherwise(joined_names(F.col("item_text")))), F.lower).alias("item_words"),
+    )
     telling = lambda at: F.size(F.filter(F.slice("marks", at + 1, width), lambda w: ~_is_slot(w))) >= 2
+    # No join or aggregate here: the planner sees that the table is small and leaves the windows of the documents where they are.
     item_windows = (
-        _windows(questions, "item_text", width).withColumnRenamed("place", "at").join(items, ["item_id", "plain"])
-        .where((F.col("at") >= F.when(F.size("marks") > width, 1).otherwise(0)) & telling(F.col("at"))).select("item_id", "plain", "at", "hash").distinct()
+        _windows(questions, "item_text", width).withColumnRenamed("place", "at").withColumn("marks", marks)
+        .where((F.col("at") >= F.when(F.size("marks") > width, 1).otherwise(0)) & telling(F.col("at"))).select("item_id", "plain", "at", "hash", "names")
     )
     sizes = (
-        item_windows.groupBy("item_id", "plain").agg(_covered(F.collect_set("at"), width).alias("covered"))
-        .join(questions.select("item_id", names.alias("names")), "item_id")
+        item_windows.groupBy("item_id", "plain").agg(_covered(F.collect_set("at"), width).alias("covered"), F.first("names").alias("names"))
         .select("item_id", "plain", F.size("covered").alias("n_words"), F.when(F.col("plain"), F.array_intersect("covered", "names")).alias("names"))
     )
     doc_windows = _windows(docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("doc_text")), "doc_text", width)
     # Hits of one occurrence differ little in shift, so they meet in a group of near shifts, whatever else the document holds.
     found = (
-        doc_windows.join(item_windows, ["plain", "hash"])
+        doc_windows.join(item_windows.drop("names"), ["plain", "hash"])
         .select("doc_id", "item_id", "plain", "at", (F.col("place") - F.col("at")).alias("shift"))
         .withColumn("near", F.floor((F.col("shift") - SLACK) / (2 * SLACK)))
         .withColumn("near", F.explode(F.array(F.col("near"), F.col("near") + 1)))
