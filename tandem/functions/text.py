@@ -30,7 +30,12 @@ def clean_text(text: Column) -> Column:
 
 
 def shingle_array(text: Column, k: int = 9, compat: bool = False) -> Column:
-    """Sorted distinct ``k``-shingles of the cleaned text; empty for null or short text.
+    """Sorted distinct ``k``-shingles of the cleaned text; empty for null or short text."""
+    return F.sort_array(distinct_shingles(text, k, compat))
+
+
+def distinct_shingles(text: Column, k: int = 9, compat: bool = False) -> Column:
+    """The shingles of :func:`shingle_array` in the order of the text.
 
     With ``compat=True`` the cleaned text's first ``k - 1`` code points are added as
     one more element when the text has at least ``k - 1`` code points. That extra
@@ -50,7 +55,7 @@ def shingle_array(text: Column, k: int = 9, compat: bool = False) -> Column:
             F.array(F.substring(cleaned, 1, k - 1)),
         ).otherwise(F.array().cast("array<string>"))
         grams = F.concat(grams, head)
-    return F.array_sort(F.array_distinct(grams))
+    return F.array_distinct(grams)
 
 
 def words(text: Column) -> Column:

@@ -20,20 +20,22 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tandem.functions.hashing import PRIME, h32, hash_family
-from tandem.functions.text import shingle_array
-from tandem.storage import cut_lineage, stored, table_exists
+from tandem.functions.text import distinct_shingles, shingle_array
+from tandem.storage import stored, table_exists
 
 NUM_HASHES = 143
 ROWS = 13
 BANDS = 11
 THRESHOLD = 0.85
 
+#: Hashes that the signature function works on at a time.
+BLOCK = 32_768
+
 
 # ---------------------------------------------------------------------------
 # Documents and shingle sets
@@ -53,20 +55,32 @@ def latest_rows(df: DataFrame, key: str = "tweet_id", order: str = "collected_at
 
 
 def shingle_documents(docs: DataFrame, k: int = 9, compat: bool = False) -> DataFrame:
-    """``(doc_id, shingles, n_shingles)`` per document; null or short text gives an empty list."""
+    """``(doc_id, text, shingles, n_shingles)`` per document; null or short text gives an empty list.
+
+    ``text`` remembers in its metadata how it was cut, so that tables can keep the
+    text alone: its shingles take about ten times the room.
+    """
     return docs.select(
-        "doc_id", shingle_array(F.col("text"), k, compat).alias("shingles")
+        "doc_id", F.col("text").alias("text", metadata={"k": k, "compat": compat}), shingle_array(F.col("text"), k, compat).alias("shingles")
     ).withColumn("n_shingles", F.size("shingles").cast("int"))
 
 
+def with_shingles(texts: DataFrame) -> DataFrame:
+    """``texts`` with the columns ``shingles`` and ``hashes``, cut again from ``text`` where a step reads them."""
+    cut = texts.schema["text"].metadata
+    shingles = distinct_shingles(F.col("text"), cut["k"], cut["compat"])
+    return texts.withColumn("shingles", shingles).withColumn("hashes", F.transform(shingles, lambda s: F.xxhash64(s)))
+
+
 @dataclass
 class Corpus:
     """A shingled document collection grouped into distinct shingle sets.
 
     ``members``: ``(doc_id, set_id)`` for every document with at least one
-    shingle. ``sets``: ``(set_id, set_size, n_shingles, shingles, hashes)`` where
+    shingle. ``sets``: ``(set_id, set_size, n_shingles, text, shingles, hashes)`` where
     ``set_id`` is the smallest member id. Every later step reads them, so both are
-    stored as Parquet: steps that need ids or sizes alone never read the shingles.
+    stored as Parquet. Of the shingles only a text that has them is stored; steps that
+    need ids or sizes alone never cut it.
 
     Sets are compared by ``hashes``, the shingles as 64-bit numbers, a third of their
     size. Two shingles of a pair of sets share one with a chance of about one in 10^15.
@@ -89,14 +103,14 @@ def save_corpus(corpus: Corpus, path: str) -> Corpus:
     """
     root = path.rstrip("/")
     corpus.members.write.mode("overwrite").parquet(f"{root}/members")
-    corpus.sets.write.mode("overwrite").parquet(f"{root}/sets")
+    corpus.sets.drop("shingles", "hashes").write.mode("overwrite").parquet(f"{root}/sets")
     return load_corpus(corpus.sets.sparkSession, root)
 
 
 def load_corpus(spark, path: str) -> Corpus:
     """A corpus written by :func:`save_corpus`."""
     root = path.rstrip("/")
-    return Corpus(members=spark.read.parquet(f"{root}/members"), sets=spark.read.parquet(f"{root}/sets"))
+    return Corpus(members=spark.read.parquet(f"{root}/members"), sets=with_shingles(spark.read.parquet(f"{root}/sets")))
 
 
 def corpus_exists(spark, path: str) -> bool:
@@ -109,24 +123,23 @@ def build_corpus(shingled: DataFrame) -> Corpus:
 
     Sets are keyed by the SHA-256 of their sorted, separator-joined shingles.
     """
-    nonempty = shingled.where(F.col("n_shingles") > 0).withColumn(
-        "_key", F.sha2(F.array_join("shingles", "\u0000"), 256)
+    cut = shingled.schema["text"].metadata
+    keyed = shingled.select(
+        "doc_id", "text", "n_shingles", F.unhex(F.sha2(F.array_join("shingles", "\u0000"), 256)).alias("_key")
     )
-    # Shingling is the costly step; keep its result while both tables are built from it.
-    nonempty = nonempty.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        sets = nonempty.groupBy("_key").agg(
+    # Both tables are built from it. Filtered before it is stored, texts would be cut a second time for the filter.
+    keyed = stored(keyed, "shingled_documents").where("n_shingles > 0")
+    sets = stored(
+        keyed.groupBy("_key").agg(
             F.min("doc_id").alias("set_id"),
             F.count(F.lit(1)).alias("set_size"),
             F.any_value("n_shingles").alias("n_shingles"),
-            F.any_value("shingles").alias("shingles"),
-        )
-        sets = stored(sets.withColumn("hashes", F.transform("shingles", lambda s: F.xxhash64(s))), "shingle_sets")
-        members = nonempty.select("doc_id", "_key").join(sets.select("_key", "set_id"), "_key").select("doc_id", "set_id")
-        members = stored(members, "shingle_set_members")
-    finally:
-        nonempty.unpersist()
-    return Corpus(members=members, sets=sets.drop("_key"))
+            F.any_value("text").alias("text", metadata=cut),
+        ),
+        "shingle_sets",
+    )
+    members = stored(keyed.select("doc_id", "_key").join(sets.select("_key", "set_id"), "_key").select("doc_id", "set_id"), "shingle_set_members")
+    return Corpus(members=members, sets=with_shingles(sets.drop("_key")))
 
 
 # ---------------------------------------------------------------------------
@@ -146,13 +159,29 @@ def _minhash_udf(num_hashes: int, seed: int):
         # batch's flattened values, and each row's minimum is a segment reduction.
         lengths = pc.fill_null(pc.list_value_length(hashes), 0).to_numpy(zero_copy_only=False).astype(np.int64)
         values = pc.list_flatten(hashes).to_numpy(zero_copy_only=False).astype(np.int64)
-        rows = lengths.size
         filled = lengths > 0
         starts = (np.cumsum(lengths) - lengths)[filled]
-        out = np.empty((int(filled.sum()), num_hashes), dtype=np.int64)
-        for i in range(num_hashes):
-            # a < 2^31 and x < 2^32, so a * x + b stays below 2^63.
-            out[:, i] = np.minimum.reduceat((a_vec[i] * values + b_vec[i]) % prime, starts) if values.size else 0
+        out = np.empty((starts.size, num_hashes), dtype=np.int64)
+        # Blocks of rows whose values stay in the processor's cache.
+        edges = np.searchsorted(starts, np.arange(0, values.size, BLOCK)) if values.size else starts
+        for first, last in zip(edges, [*edges[1:], starts.size]):
+            if first == last:
+                continue
+            end = starts[last] if last < starts.size else values.size
+            block, rows_at = values[starts[first] : end], starts[first:last] - starts[first]
+            for i in range(num_hashes):
+                # a < 2^31 and x < 2^32, so a * x + b stays below 2^63. As 2^31 = 1 mod P, the
+                # bits above the 31st are added to those below; after the second time at most P + 2 is left.
+                x = a_vec[i] * block
+                x += b_vec[i]
+                for _ in range(2):
+                    high = x >> 31
+                    x &= prime
+                    x += high
+                over = x >= prime
+                if over.any():
+                    x[over] -= prime
+                out[first:last, i] = np.minimum.reduceat(x, rows_at)
         sizes = np.where(filled, num_hashes, 0)
         offsets = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(out.ravel(), type=pa.int64()))
@@ -227,8 +256,9 @@ def bucket_pairs(buckets: DataFrame, id_col: str, key_col: str, extra: list[str]
 
 
 def set_signatures(corpus: Corpus, num_hashes: int = NUM_HASHES, seed: int = 42) -> DataFrame:
-    """``(set_id, signature)`` for every distinct shingle set, checkpointed."""
-    return cut_lineage(minhash_signatures(corpus.sets, "set_id", num_hashes, seed))
+    """``(set_id, signature)`` for every distinct shingle set, stored (in 32 bits a position, which hold every value)."""
+    signed = minhash_signatures(corpus.sets, "set_id", num_hashes, seed)
+    return stored(signed.select("set_id", F.col("signature").cast("array<int>")), "signatures").select("set_id", F.col("signature").cast("array<bigint>"))
 
 
 def doc_signatures(corpus: Corpus, set_sigs: DataFrame) -> DataFrame:

@@ -117,12 +117,12 @@ def exact_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_shingles(spark: SparkSession, data_dir: str, k: int = 9) -> DataFrame:
     """``(doc_id, shingles, n_shingles)`` for every post; no shingles gives an empty list."""
-    return sim.shingle_documents(_docs(spark, data_dir), k)
+    return sim.shingle_documents(_docs(spark, data_dir), k).drop("text")
 
 
 def post_shingles_compat(spark: SparkSession, data_dir: str, k: int = 9) -> DataFrame:
     """Shingles plus the cleaned text's first ``k - 1`` code points as one more element."""
-    return sim.shingle_documents(_docs(spark, data_dir), k, compat=True)
+    return sim.shingle_documents(_docs(spark, data_dir), k, compat=True).drop("text")
 
 
 def post_signatures(spark: SparkSession, data_dir: str) -> DataFrame:

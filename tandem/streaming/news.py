@@ -92,7 +92,7 @@ def _near_duplicate_batch(out_root: str, threshold: float, rows: int, bands: int
         docs = sim.latest_rows(batch.select("tweet_id", "collected_at", "text")).select(F.col("tweet_id").alias("doc_id"), "text")
         if (seen := _earlier(spark, f"{out_root}/members", batch_id)) is not None:
             docs = docs.join(seen.select("doc_id"), "doc_id", "left_anti")
-        shingled = sim.shingle_documents(docs, k).where(F.col("n_shingles") > 0)
+        shingled = sim.shingle_documents(docs, k).drop("text").where(F.col("n_shingles") > 0)
         shingled = shingled.withColumn("key", F.sha2(F.array_join("shingles", "\u0000"), 256)).persist(StorageLevel.MEMORY_AND_DISK)
         new_sets = shingled.groupBy("key").agg(
             F.min("doc_id").alias("set_id"), F.any_value("n_shingles").alias("n_shingles"), F.any_value("shingles").alias("shingles")
