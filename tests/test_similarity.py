@@ -287,3 +287,30 @@ def test_connected_components_equal_union_find(spark):
     got = {r.node: r.component for r in connected_components(df).collect()}
     want = _union_find([(a, b) for a, b in edges if a != b])
     assert got == want
+
+
+def test_sets_that_have_little_in_common_are_not_compared(spark, monkeypatch):
+    """Posts from one small vocabulary share common shingles; only those that could be similar are candidates."""
+    import random
+
+    from tandem.operators import exact
+
+    rng = random.Random(5)
+    vocabulary = ["".join(rng.choices("abcdefghij", k=8)) for _ in range(40)]
+    texts = [" ".join(rng.choices(vocabulary, k=rng.randint(2, 40))) for _ in range(150)]
+    # Near copies: one word is changed.
+    texts += [t.replace(t.split()[len(t.split()) // 2], "changed", 1) for t in texts[:60]]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    corpus = sim.build_corpus(sim.shingle_documents(df))
+    compared = []
+    scored = exact.set_jaccard
+    monkeypatch.setattr(exact, "set_jaccard", lambda c, pairs: compared.append(pairs.count()) or scored(c, pairs))
+    sets = {i: set(py_shingles(t)) for i, t in enumerate(texts)}
+    for threshold in (0.7, 0.85, 0.9):
+        got = {(r.set_a, r.set_b) for r in similar_set_pairs(corpus, threshold).collect()}
+        want = {
+            (a, b) for a in sets for b in sets
+            if a < b and sets[a] != sets[b] and len(sets[a] & sets[b]) / len(sets[a] | sets[b]) > threshold
+        }
+        assert got == want and want
+        assert compared[-1] < len(texts) ** 2 // 200
