@@ -223,3 +223,19 @@ def test_sample_baskets_keeps_whole_baskets(items):
     sample = sample_baskets(items, 0.5, 3).collect()
     kept = {r.basket_id for r in sample}
     assert len(sample) == sum(len(set(BASKETS[b])) for b in kept)
+
+
+def test_triples_are_counted_without_listing_them(spark, monkeypatch):
+    # Baskets of 300 items, made up for the test, hold 4.5 million triples each; the counts of several blocks are added.
+    from tandem.operators import bitmaps
+
+    wide = spark.range(12).select(F.col("id").cast("string").alias("basket_id"), F.explode(F.sequence(F.lit(100), F.lit(399)).cast("array<string>")).alias("item"))
+    held = wide.where("basket_id < '4' OR item < '104'")
+    numbers = its.numbered(its.frequent_items(held, 2))
+    bases = its.later_items(held, numbers)
+    assert bases.count() < 300 * 12
+    few = {(0, 1, 2), (0, 1, 3), (0, 2, 3), (1, 2, 3)}
+    for block in (1 << 20, 5):
+        monkeypatch.setattr(bitmaps, "BLOCK", block)
+        found = bitmaps.count_triples(bases, 6, 12).collect()
+        assert {(r.id_1 - 1, r.id_2 - 1, r.id_3 - 1): r.support for r in found} == dict.fromkeys(few, 12)
