@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tandem.functions.hashing import PRIME, hash_family, h32
 from tandem.operators import similarity as sim
-from tandem.operators.exact import similar_set_pairs
+from tandem.operators.exact import _sharing_parts, similar_set_pairs
 from tandem.operators.graph import connected_components
 from tandem.operators.quality import banding_sweep, error_rates
 
@@ -314,3 +314,30 @@ def test_sets_that_have_little_in_common_are_not_compared(spark, monkeypatch):
         }
         assert got == want and want
         assert compared[-1] < len(texts) ** 2 // 200
+
+
+def _explained(df, capsys):
+    """The plan as it stands before it runs, with shuffles that are read twice marked."""
+    spark = df.sparkSession
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df.select("*").explain()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    return capsys.readouterr().out
+
+
+def test_parts_are_shuffled_once_for_both_sides(spark, capsys):
+    docs = spark.createDataFrame([(1, "a story about a bridge"), (2, "a story about a bridges")], "doc_id long, text string")
+    corpus = sim.build_corpus(sim.shingle_documents(docs))
+    assert "ReusedExchange" in _explained(_sharing_parts(corpus, 17, 20), capsys)
+
+
+def test_bands_are_joined_by_short_keys(spark, capsys):
+    signatures = spark.createDataFrame([(1, [5] * 143), (2, [5] * 142 + [6]), (3, [7] * 143)], "set_id long, signature array<bigint>")
+    pairs = sim.lsh_set_pairs(signatures)
+    assert [tuple(r) for r in pairs.collect()] == [(1, 2, 10)]
+    shuffled = [line for line in _explained(pairs, capsys).splitlines() if "Exchange hashpartitioning(band" in line]
+    assert shuffled and all("key#" in line and "bucket#" not in line for line in shuffled)
