@@ -341,3 +341,21 @@ def test_bands_are_joined_by_short_keys(spark, capsys):
     assert [tuple(r) for r in pairs.collect()] == [(1, 2, 10)]
     shuffled = [line for line in _explained(pairs, capsys).splitlines() if "Exchange hashpartitioning(band" in line]
     assert shuffled and all("key#" in line and "bucket#" not in line for line in shuffled)
+
+
+def test_sets_do_not_travel_with_every_pair(spark, monkeypatch):
+    """Many near copies of one story: their texts are sent once for each block of sets, not once for each of their pairs."""
+    monkeypatch.setattr(sim, "BLOCK_SETS", 10)
+    story = "a bridge over the river was closed on monday after an inspection found cracks in two of its piers "
+    texts = [story + f"{i:03d}" for i in range(40)] + ["a bridge over the river is open", "a bridge over the river is open again"]
+    corpus = sim.build_corpus(sim.shingle_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    ids = corpus.sets.select("set_id")
+    pairs = ids.toDF("set_a").join(ids.toDF("set_b"), F.col("set_a") < F.col("set_b"))
+    sent = []
+    cut = sim.with_shingles
+    monkeypatch.setattr(sim, "with_shingles", lambda rows: sent.append(rows.where("text IS NOT NULL").count()) or cut(rows))
+    sets = {i: set(py_shingles(t)) for i, t in enumerate(texts)}
+    got = {(r.set_a, r.set_b): (r.n_a, r.n_b, r.n_common) for r in sim.set_jaccard(corpus, pairs).collect()}
+    assert got == {(a, b): (len(sets[a]), len(sets[b]), len(sets[a] & sets[b])) for a in sets for b in sets if a < b}
+    # 861 pairs of 42 sets in five blocks
+    assert sent[0] <= 42 * 9
