@@ -383,23 +383,29 @@ def set_jaccard(corpus: Corpus, set_pairs: DataFrame) -> DataFrame:
 
     Near copies of one story form very many pairs of few sets. So sets are not sent
     with every pair, but once for all pairs between two neighbourhoods, as texts,
-    which take a tenth of the room of their shingles.
+    which take a tenth of the room of their shingles. Sets without texts are sent as hashes.
     """
+    told = "text" if "text" in corpus.sets.columns else "hashes"
+    kind, id_kind = (corpus.sets.schema[c].dataType for c in (told, "set_id"))
     pairs = stored(set_pairs.select("set_a", "set_b"), "set_pairs")
     blocks = _neighbourhoods(corpus, pairs)
     of = lambda i: blocks.select(F.col("set_id").alias(f"set_{i}"), F.col("block").alias(f"block_{i}"))
     placed = stored(pairs.join(of("a"), "set_a").join(of("b"), "set_b").select("block_a", "block_b", "set_a", "set_b"), "placed_pairs")
     needed = placed.select("block_a", "block_b", F.explode(F.array("set_a", "set_b")).alias("set_id")).distinct()
-    texts = needed.join(corpus.sets.select("set_id", "text"), "set_id").select("block_a", "block_b", F.col("set_id").alias("set_a"), F.lit(None).cast("long").alias("set_b"), "text")
+    sets = needed.join(corpus.sets.select("set_id", told), "set_id").select(
+        "block_a", "block_b", F.col("set_id").alias("set_a"), F.lit(None).cast(id_kind).alias("set_b"), told
+    )
     # Texts are short, but cutting them is work, so their partitions are not to be merged.
     tasks = int(corpus.sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     together = (
-        texts.unionByName(placed.withColumn("text", F.lit(None).cast("string")))
+        sets.unionByName(placed.withColumn(told, F.lit(None).cast(kind)))
         .repartition(tasks, "block_a", "block_b").sortWithinPartitions("block_a", "block_b", F.col("set_b").asc_nulls_first())
     )
-    cut = corpus.sets.schema["text"].metadata
-    rows = with_shingles(together.withColumn("text", F.col("text").alias("text", metadata=cut))).select("block_a", "block_b", "set_a", "set_b", "hashes")
-    common = rows.mapInArrow(_common_elements(), "set_a bigint, set_b bigint, n_a bigint, n_b bigint, n_common bigint")
+    if told == "text":
+        together = with_shingles(together.withColumn("text", F.col("text").alias("text", metadata=corpus.sets.schema["text"].metadata)))
+    common = together.select("block_a", "block_b", "set_a", "set_b", "hashes").mapInArrow(
+        _common_elements(), f"set_a {id_kind.simpleString()}, set_b {id_kind.simpleString()}, n_a bigint, n_b bigint, n_common bigint"
+    )
     counts = common.select("set_a", "set_b", *[F.col(c).cast("int").alias(c) for c in ("n_a", "n_b", "n_common")])
     return counts.withColumn("jaccard", F.col("n_common") / (F.col("n_a") + F.col("n_b") - F.col("n_common")))
 
