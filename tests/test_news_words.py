@@ -18,3 +18,10 @@ def test_word_jobs(spark, sf0001, tables):
 
 def test_quoted_posts(spark, sf0001):
     assert_close(news.quoted_posts(spark, sf0001), duck(sf0001), news_sql.QUOTED_POSTS_SQL.replace("{threshold}", "0.85"))
+
+
+def test_a_late_common_word_makes_no_candidates(spark):
+    """Sets 1 and 2 first meet at a word after which too little weight is left; 1 and 3 share their rarest word."""
+    rows = [(1, 10, 4.0, 10.0, 10.0), (1, 12, 3.0, 10.0, 6.0), (2, 11, 4.0, 10.0, 10.0), (2, 12, 3.0, 10.0, 6.0), (3, 10, 4.0, 10.0, 10.0)]
+    entries = spark.createDataFrame(rows, "set_id long, word long, weight double, total double, left double")
+    assert [r[:2] for r in news_words._sharing_first_words(entries, 0.5).collect()] == [(1, 3)]
