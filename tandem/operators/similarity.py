@@ -8,9 +8,9 @@ joins and Jaccard scores are computed between sets, and document pairs are
 produced only at the end, where their number is the size of the answer.
 
 Signature positions use the hash family of :mod:`tandem.functions.hashing`.
-The per-shingle 32-bit hash runs JVM-side; the 143-way minimum runs in a
-vectorised Arrow UDF (NumPy over whole Arrow batches), which is several times
-faster than 143 separate ``min`` aggregates.
+The per-shingle 32-bit hash and the 143-way minimum run in vectorised Arrow UDFs
+(NumPy over whole Arrow batches), which is several times faster than cutting the
+shingles as strings and 143 separate ``min`` aggregates.
 """
 
 from __future__ import annotations
@@ -25,8 +25,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tandem.functions.hashing import PRIME, h32, hash_family
-from tandem.functions.text import distinct_shingles, shingle_array
+from tandem.functions.hashing import PRIME, hash_family
+from tandem.functions.shingling import shingle_h32, shingle_hashes, shingle_set
+from tandem.functions.text import clean_text, distinct_shingles, shingle_array
 from tandem.storage import stored, table_exists
 
 NUM_HASHES = 143
@@ -73,8 +74,8 @@ def shingle_documents(docs: DataFrame, k: int = 9, compat: bool = False) -> Data
 def with_shingles(texts: DataFrame) -> DataFrame:
     """``texts`` with the columns ``shingles`` and ``hashes``, cut again from ``text`` where a step reads them."""
     cut = texts.schema["text"].metadata
-    shingles = distinct_shingles(F.col("text"), cut["k"], cut["compat"])
-    return texts.withColumn("shingles", shingles).withColumn("hashes", F.transform(shingles, lambda s: F.xxhash64(s)))
+    how = F.col("text"), cut["k"], cut["compat"]
+    return texts.withColumn("shingles", distinct_shingles(*how)).withColumn("hashes", shingle_hashes(*how))
 
 
 @dataclass
@@ -126,12 +127,11 @@ def corpus_exists(spark, path: str) -> bool:
 def build_corpus(shingled: DataFrame) -> Corpus:
     """Group documents by identical shingle sets.
 
-    Sets are keyed by the SHA-256 of their sorted, separator-joined shingles.
+    Sets are keyed by a 128-bit hash of their sorted shingle hashes.
     """
     cut = shingled.schema["text"].metadata
-    keyed = shingled.select(
-        "doc_id", "text", "n_shingles", F.unhex(F.sha2(F.array_join("shingles", "\u0000"), 256)).alias("_key")
-    )
+    keyed = shingled.select("doc_id", "text", shingle_set(F.col("text"), cut["k"], cut["compat"]).alias("_set"))
+    keyed = keyed.select("doc_id", "text", "_set.n_shingles", F.col("_set.key").alias("_key"))
     # Both tables are built from it. Filtered before it is stored, texts would be cut a second time for the filter.
     keyed = stored(keyed, "shingled_documents").where("n_shingles > 0")
     sets = stored(
@@ -194,17 +194,22 @@ def _minhash_udf(num_hashes: int, seed: int):
     return signature
 
 
+def minhash(hashes: Column, num_hashes: int = NUM_HASHES, seed: int = 42) -> Column:
+    """The MinHash signature of a list of 32-bit hashes; empty for an empty list."""
+    return _minhash_udf(num_hashes, seed)(hashes)
+
+
 def minhash_signatures(
-    shingled: DataFrame, id_col: str = "doc_id", num_hashes: int = NUM_HASHES, seed: int = 42
+    texts: DataFrame, id_col: str = "doc_id", num_hashes: int = NUM_HASHES, seed: int = 42
 ) -> DataFrame:
-    """``(id, signature)`` for rows with at least one shingle.
+    """``(id, signature)`` for rows of :func:`shingle_documents` with at least one shingle; only their ``text`` is read.
 
     Position ``i`` is ``min over shingles s of (a_i * h32(s) + b_i) mod P``.
     Equal shingle sets always get equal signatures.
     """
-    sig = _minhash_udf(num_hashes, seed)
-    return shingled.where(F.size("shingles") > 0).select(
-        id_col, sig(F.transform("shingles", lambda s: h32(s))).alias("signature")
+    k, compat = (texts.schema["text"].metadata[c] for c in ("k", "compat"))
+    return texts.where(F.length(clean_text(F.col("text"))) >= (k - 1 if compat else k)).select(
+        id_col, minhash(shingle_h32(F.col("text"), k, compat), num_hashes, seed).alias("signature")
     )
 
 
@@ -235,7 +240,7 @@ def band_min_keys(
     more likely than agreement on every position.
     """
     return band_buckets(signatures, rows, bands, id_col, num_hashes).select(
-        id_col, "band", (F.array_min("bucket") * F.lit(rows)).alias("bucket_key")
+        id_col, "band", (F.array_min("bucket").cast("long") * F.lit(rows)).alias("bucket_key")
     )
 
 
@@ -270,12 +275,12 @@ def bucket_pairs(buckets: DataFrame, id_col: str, key_col: str, extra: list[str]
 def set_signatures(corpus: Corpus, num_hashes: int = NUM_HASHES, seed: int = 42) -> DataFrame:
     """``(set_id, signature)`` for every distinct shingle set, stored (in 32 bits a position, which hold every value)."""
     signed = minhash_signatures(corpus.sets, "set_id", num_hashes, seed)
-    return stored(signed.select("set_id", F.col("signature").cast("array<int>")), "signatures").select("set_id", F.col("signature").cast("array<bigint>"))
+    return stored(signed.select("set_id", F.col("signature").cast("array<int>")), "signatures")
 
 
 def doc_signatures(corpus: Corpus, set_sigs: DataFrame) -> DataFrame:
     """``(doc_id, signature)`` for every document with shingles."""
-    return corpus.members.join(set_sigs, "set_id").select("doc_id", "signature")
+    return corpus.members.join(set_sigs, "set_id").select("doc_id", F.col("signature").cast("array<bigint>").alias("signature"))
 
 
 def lsh_set_pairs(set_sigs: DataFrame, rows: int = ROWS, bands: int = BANDS, band_key: str = "slice") -> DataFrame:

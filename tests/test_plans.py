@@ -36,3 +36,9 @@ def test_signatures_use_arrow_batches(spark):
     docs = spark.createDataFrame([(1, "a text long enough to shingle")], "doc_id long, text string")
     plan = sim.minhash_signatures(sim.shingle_documents(docs))._jdf.queryExecution().executedPlan().toString()
     assert "ArrowEvalPython" in plan and "BatchEvalPython" not in plan
+
+
+def test_sets_and_signatures_cut_no_shingles_as_strings(spark):
+    docs = spark.createDataFrame([(1, "a text long enough to shingle")], "doc_id long, text string")
+    plan = sim.minhash_signatures(sim.build_corpus(sim.shingle_documents(docs)).sets, "set_id")._jdf.queryExecution().executedPlan().toString()
+    assert "regexp_extract_all" not in plan and "md5" not in plan
