@@ -25,7 +25,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tandem.functions.shingling import shingle_h32, shingle_set
 from tandem.operators import similarity as sim
+from tandem.storage import stored
 from tandem.streaming.common import read_if_exists
 
 
@@ -117,18 +119,18 @@ def merge_post_batch(spark: SparkSession, store: str, batch: DataFrame, batch_id
         incoming = incoming.join(previous.select("tweet_id", F.col("collected_at").alias("_old")), "tweet_id", "left").where(
             F.col("_old").isNull() | (F.col("collected_at") > F.col("_old"))
         ).drop("_old")
-    shingled = sim.shingle_documents(incoming.select(F.col("tweet_id").alias("doc_id"), "text"))
-    signed = sim.minhash_signatures(shingled, "doc_id", seed=seed)
+        # Both the new rows and the choice of old rows to keep read them.
+        incoming = stored(incoming, "newer_posts")
+    # One pass over the texts gives both columns.
+    signature = sim.minhash(shingle_h32(F.col("text")), seed=seed).cast("array<int>")
     fresh = (
-        incoming.select(F.col("tweet_id").alias("doc_id"), "collected_at")
-        .join(shingled.select("doc_id", "n_shingles"), "doc_id")
-        .join(signed, "doc_id", "left")
-        .select(F.col("doc_id").alias("tweet_id"), "collected_at", "n_shingles", "signature")
+        incoming.select("tweet_id", "collected_at", shingle_set(F.col("text"))["n_shingles"].alias("n_shingles"), signature.alias("signature"))
+        .withColumn("signature", F.when(F.col("n_shingles") > 0, F.col("signature")))
     )
     merged = fresh
     if previous is not None:
         kept = previous.join(fresh.select("tweet_id"), "tweet_id", "left_anti")
-        merged = kept.unionByName(fresh)
+        merged = kept.withColumn("signature", F.col("signature").cast("array<int>")).unionByName(fresh)
     merged.write.mode("overwrite").parquet(f"{store}/signatures/version={batch_id}")
     _commit(spark, store, batch_id)
     return True
@@ -139,4 +141,4 @@ def signature_table(spark: SparkSession, store: str) -> DataFrame:
     latest = _latest_version(spark, f"{store}/signatures")
     if latest is None:
         return spark.createDataFrame([], "tweet_id bigint, collected_at timestamp, n_shingles int, signature array<bigint>")
-    return latest.where(F.col("n_shingles") > 0).select("tweet_id", "collected_at", "n_shingles", "signature")
+    return latest.where(F.col("n_shingles") > 0).select("tweet_id", "collected_at", "n_shingles", F.col("signature").cast("array<bigint>").alias("signature"))

@@ -294,3 +294,15 @@ def test_corpus_store_round_trip(spark, sf0001):
     for a, b in ((built.members, fresh.members), (again.members, fresh.members)):
         assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
     assert sorted(r.set_id for r in again.sets.collect()) == sorted(r.set_id for r in fresh.sets.collect())
+
+
+def test_merging_posts_reads_each_text_in_one_pass(spark, tmp_path, monkeypatch):
+    """Counting and signing shingles needs no join of the batch with itself."""
+    posts = spark.createDataFrame(
+        [(1, "2024-01-01 00:00:00", "a text long enough to sign"), (2, "2024-01-01 00:00:00", "short")], "tweet_id long, collected_at string, text string"
+    ).withColumn("collected_at", F.col("collected_at").cast("timestamp"))
+    joins, join = [], type(posts).join
+    monkeypatch.setattr(type(posts), "join", lambda *a, **b: joins.append(1) or join(*a, **b))
+    inc.merge_post_batch(spark, str(tmp_path), posts, 0)
+    assert not joins
+    assert [(r.tweet_id, len(r.signature)) for r in inc.signature_table(spark, str(tmp_path)).collect()] == [(1, 143)]
