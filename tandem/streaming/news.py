@@ -18,11 +18,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tandem.functions.shingling import shingle_set
 from tandem.operators import similarity as sim
 from tandem.sources.readers import NEWS_POSTS_SCHEMA
 from tandem.storage import stored
@@ -92,33 +92,28 @@ def _near_duplicate_batch(out_root: str, threshold: float, rows: int, bands: int
         docs = sim.latest_rows(batch.select("tweet_id", "collected_at", "text")).select(F.col("tweet_id").alias("doc_id"), "text")
         if (seen := _earlier(spark, f"{out_root}/members", batch_id)) is not None:
             docs = docs.join(seen.select("doc_id"), "doc_id", "left_anti")
-        shingled = sim.shingle_documents(docs, k).drop("text").where(F.col("n_shingles") > 0)
-        shingled = shingled.withColumn("key", F.sha2(F.array_join("shingles", "\u0000"), 256)).persist(StorageLevel.MEMORY_AND_DISK)
-        new_sets = shingled.groupBy("key").agg(
-            F.min("doc_id").alias("set_id"), F.any_value("n_shingles").alias("n_shingles"), F.any_value("shingles").alias("shingles")
+        keyed = stored(docs.select("doc_id", "text", shingle_set(F.col("text"), k).alias("_set")).select("doc_id", "text", "_set.*"), "stream_posts")
+        keyed = keyed.where("n_shingles > 0")
+        new_sets = keyed.groupBy("key").agg(
+            F.min("doc_id").alias("set_id"), F.any_value("n_shingles").alias("n_shingles"), F.any_value("text").alias("text")
         )
         if (known := _earlier(spark, f"{out_root}/sets", batch_id)) is not None:
             new_sets = new_sets.join(known.select("key"), "key", "left_anti")
         new_sets, sets = keep("sets", new_sets)
-        arrived, _ = keep("members", shingled.select("doc_id", "key").join(sets.select("key", "set_id"), "key").select("doc_id", "set_id"))
-        shingled.unpersist()
+        arrived, _ = keep("members", keyed.select("doc_id", "key").join(sets.select("key", "set_id"), "key").select("doc_id", "set_id"))
 
-        # New sets against all sets, themselves included; only candidates need their shingles read.
-        signatures = sim.minhash_signatures(new_sets, "set_id", seed=seed)
-        new_buckets, buckets = keep("buckets", sim.band_buckets(signatures, rows, bands, "set_id"))
+        # New sets against all sets, themselves included; only candidates have their shingles compared.
+        cut = lambda texts: texts.withColumn("text", F.col("text").alias("text", metadata={"k": k, "compat": False}))
+        signatures = sim.minhash_signatures(cut(new_sets), "set_id", seed=seed)
+        bands_of = sim.band_buckets(signatures, rows, bands, "set_id").withColumn("bucket", F.xxhash64("bucket"))
+        new_buckets, buckets = keep("buckets", bands_of)
         candidates = stored(
             new_buckets.withColumnRenamed("set_id", "x").join(buckets.withColumnRenamed("set_id", "y"), ["band", "bucket"])
             .where("x != y").select(F.least("x", "y").alias("set_a"), F.greatest("x", "y").alias("set_b")).distinct(),
             "stream_candidates",
         )
-        asked = candidates.select(F.explode(F.array("set_a", "set_b")).alias("set_id"))
-        wanted = sets.select("set_id", "n_shingles", "shingles").join(asked, "set_id", "left_semi")
-        common = F.size(F.array_intersect("a.shingles", "b.shingles"))
-        links = (
-            candidates.join(wanted.alias("a"), F.col("set_a") == F.col("a.set_id")).join(wanted.alias("b"), F.col("set_b") == F.col("b.set_id"))
-            .select("set_a", "set_b", (common / (F.col("a.n_shingles") + F.col("b.n_shingles") - common)).alias("jaccard"))
-            .where(F.col("jaccard") > F.lit(threshold))
-        )
+        corpus = sim.Corpus(members=None, sets=sim.with_shingles(cut(sets)))
+        links = sim.set_jaccard(corpus, candidates).where(F.col("jaccard") > F.lit(threshold)).select("set_a", "set_b", "jaccard")
         _, links = keep("links", links)
 
         # Every new post meets the posts of its own set and of the sets linked with it.
